@@ -9,14 +9,12 @@ the others return a DataFrame for the caller to show, write or collect.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinemetric.operators import quality
-from cinemetric.operators.relational import union_all
-from cinemetric.plans import audits, beliefs, dimension, gold, models, ratings, recommendations, reports, silver
+from cinemetric.plans import audits, beliefs, dimension, gold, layers, models, ratings, recommendations, reports, silver
 from cinemetric.session import lake_root, prepare_session, shared_dir
 from cinemetric.sources.feeds import FEEDS, read_bronze
-from cinemetric.sources.tables import read_table, write_and_read
+from cinemetric.sources.tables import write_and_read
 
 
 class Inputs:
@@ -60,20 +58,12 @@ class Inputs:
         return write_and_read(df, self.root(), layer, name)
 
 
-# Silver tables -------------------------------------------------------------
-
-SILVER_BUILDERS = {
-    "clean_movies": Inputs.movies,
-    "clean_ratings": Inputs.ratings,
-    "clean_beliefs": Inputs.beliefs,
-    "clean_elicitation_set": Inputs.elicitation,
-    "clean_recommendations": Inputs.recommendations,
-}
+# Silver and gold layers ------------------------------------------------------
 
 
 def _silver_job(name: str, spark: SparkSession, folder: str) -> DataFrame:
     src = Inputs(spark, folder)
-    return src.store(SILVER_BUILDERS[name](src), "silver", name)
+    return src.store(layers.silver_frames(src.raw)[name], "silver", name)
 
 
 def clean_movies(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,61 +96,17 @@ def latest_beliefs(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).latest()
 
 
-def _counts(frames: dict[str, DataFrame]) -> DataFrame:
-    return union_all(
-        [
-            df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-            for name, df in frames.items()
-        ]
-    )
-
-
-def build_silver_tables(spark: SparkSession, folder: str, root: str) -> dict[str, DataFrame]:
-    """Overwrite the five silver tables under ``root`` from the bronze folder."""
-    src = Inputs(spark, folder)
-    return {
-        name: write_and_read(builder(src), root, "silver", name)
-        for name, builder in SILVER_BUILDERS.items()
-    }
-
-
 def build_silver_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all five silver tables in full; report their row counts."""
     src = Inputs(spark, folder)
-    return _counts(build_silver_tables(spark, folder, src.root()))
-
-
-# Gold tables ---------------------------------------------------------------
-
-MART_NAMES = ["genre_ratings", "system_vs_actual", "user_belief_accuracy", "elicitation_source_summary"]
-
-
-def build_gold_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Overwrite the four marts under ``root`` from the stored silver tables.
-
-    The latest answers are stored once and shared by the three belief marts,
-    so all of them see the same pick.
-    """
-    movies_t = read_table(spark, root, "silver", "clean_movies")
-    ratings_t = read_table(spark, root, "silver", "clean_ratings")
-    beliefs_t = read_table(spark, root, "silver", "clean_beliefs")
-    elicitation_t = read_table(spark, root, "silver", "clean_elicitation_set")
-    latest = write_and_read(silver.latest_beliefs(beliefs_t), root, "work", "latest_beliefs")
-    marts = {
-        "genre_ratings": gold.genre_ratings(movies_t, ratings_t),
-        "system_vs_actual": gold.system_vs_actual(latest, movies_t),
-        "user_belief_accuracy": gold.user_belief_accuracy(latest),
-        "elicitation_source_summary": gold.elicitation_source_summary(elicitation_t, latest),
-    }
-    return {name: write_and_read(df, root, "gold", name) for name, df in marts.items()}
+    return layers.row_counts(layers.build_silver(src.raw, src.root()))
 
 
 def build_gold_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild silver, then the four marts in full; report the marts' row counts."""
     src = Inputs(spark, folder)
-    root = src.root()
-    build_silver_tables(spark, folder, root)
-    return _counts(build_gold_tables(spark, root))
+    layers.build_silver(src.raw, src.root())
+    return layers.row_counts(layers.build_gold(src.spark, src.root()))
 
 
 def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,19 +345,7 @@ def recommendation_novelty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _built_tables(src: Inputs) -> dict[str, DataFrame]:
-    latest = src.latest()
-    movies_c, ratings_c = src.movies(), src.ratings()
-    return {
-        "clean_movies": movies_c,
-        "clean_ratings": ratings_c,
-        "clean_beliefs": src.beliefs(),
-        "clean_elicitation_set": src.elicitation(),
-        "clean_recommendations": src.recommendations(),
-        "genre_ratings": gold.genre_ratings(movies_c, ratings_c),
-        "user_belief_accuracy": gold.user_belief_accuracy(latest),
-        "system_vs_actual": gold.system_vs_actual(latest, movies_c),
-        "elicitation_source_summary": gold.elicitation_source_summary(src.elicitation(), latest),
-    }
+    return layers.unstored_tables(src.raw)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

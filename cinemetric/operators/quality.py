@@ -123,3 +123,30 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule] = DECL
                     _split_rule_name(repeated.withColumn("_rule", F.lit(f"{r.table}/{r.column}/{r.rule}")))
                 )
     return union_all(parts).withColumn("passed", F.col("failures") == 0)
+
+
+# Reference SQL (DuckDB): the same rules over the built tables, given as CTEs.
+
+
+def rule_sql(rule: Rule) -> str:
+    """One report row for ``rule`` as a SELECT over its table."""
+    head = f"SELECT '{rule.table}' AS table_name, '{rule.column}' AS column_name, '{rule.rule}' AS rule, "
+    col = f'"{rule.column}"'
+    if rule.rule == "not_null":
+        return head + f"count(CASE WHEN {col} IS NULL THEN 1 END) AS failures FROM {rule.table}"
+    if rule.rule == "unique":
+        return head + (
+            f"(SELECT count(*) FROM (SELECT {col} FROM {rule.table} WHERE {col} IS NOT NULL "
+            f"GROUP BY {col} HAVING count(*) >= 2)) AS failures"
+        )
+    values = ", ".join(f"'{v}'" for v in rule.values)
+    return head + (
+        f"count(DISTINCT CASE WHEN CAST({col} AS VARCHAR) NOT IN ({values}) THEN CAST({col} AS VARCHAR) END) "
+        f"AS failures FROM {rule.table}"
+    )
+
+
+def report_sql(rules: Sequence[Rule] = DECLARED_RULES) -> str:
+    """SELECT of the whole report (to follow CTEs that define every table)."""
+    body = "\nUNION ALL\n".join(rule_sql(r) for r in rules)
+    return f"SELECT *, failures = 0 AS passed FROM (\n{body}\n)"

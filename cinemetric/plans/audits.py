@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from cinemetric.functions import columns as C
 from cinemetric.operators.relational import count_if, union_all
-from cinemetric.sources.feeds import LINEAGE_COLS, RESCUE_COL
+from cinemetric.plans.silver import SILVER_CTES_SQL
+from cinemetric.sources.feeds import FEED_SCHEMAS, FEEDS, LINEAGE_COLS, RESCUE_COL
 
 # An event is late when it happened more than 32 days before its file landed.
 LATE_SECONDS = 2_764_800
@@ -140,3 +141,69 @@ def elicitation_set_conflicts(elicitation: DataFrame) -> DataFrame:
         )
         .where(F.col("n_labels") >= 2)
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+QUARANTINE_MALFORMED_SQL = _union(
+    [
+        f"SELECT '{feed}' AS feed, _rescued_data AS payload, file_name, load_ts FROM {feed} "
+        "WHERE _rescued_data IS NOT NULL"
+        for feed in FEEDS
+    ]
+)
+RESCUED_RECORDS_SQL = _union(
+    [f"SELECT DISTINCT '{feed}' AS feed, _rescued_data FROM {feed}" for feed in FEEDS]
+)
+ROW_COUNT_RECONCILIATION_SQL = SILVER_CTES_SQL + """
+SELECT 'rating_history' AS table_name, count(*) AS row_count FROM rating_history
+UNION ALL SELECT 'additional_ratings', count(*) FROM additional_ratings
+UNION ALL SELECT 'clean_ratings', count(*) FROM clean_ratings
+"""
+ORPHAN_REFERENCES_SQL = SILVER_CTES_SQL + _union(
+    [
+        f"SELECT '{table}' AS table_name, count(*) AS orphan_rows, count(DISTINCT movie_id) AS orphan_movies "
+        f"FROM {table} WHERE movie_id IS NULL OR movie_id NOT IN "
+        "(SELECT movie_id FROM clean_movies WHERE movie_id IS NOT NULL)"
+        for table in ["clean_ratings", "clean_beliefs", "clean_elicitation_set", "clean_recommendations"]
+    ]
+)
+DUPLICATE_LINES_REPORT_SQL = _union(
+    [
+        f"SELECT '{feed}' AS feed, (SELECT count(*) FROM {feed}) AS total_rows, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {feed})) AS distinct_rows, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(FEED_SCHEMAS[feed].fieldNames())}, _rescued_data "
+        f"FROM {feed})) AS distinct_contents"
+        for feed in FEEDS
+    ]
+)
+
+
+def _late_sql(feed: str) -> str:
+    if feed in ("rating_history", "additional_ratings"):
+        t = "regexp_replace(tstamp, '^\\s+|\\s+$', '', 'g')"
+        ev = f"CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+$') THEN TRY_CAST({t} AS BIGINT) END"
+    else:
+        ev = "tstamp"
+    return (
+        f"SELECT '{feed}' AS feed, file_name, count(*) AS rows, count(ev) AS timed_rows, "
+        "count(CASE WHEN CAST(epoch_us(load_ts) AS HUGEINT) - CAST(ev AS HUGEINT) * 1000000 > 2764800000000 THEN 1 END) AS late_rows, "
+        "CASE WHEN min(ev) BETWEEN -9223372036854 AND 9223372036854 THEN to_timestamp(min(ev)) END AS oldest_event "
+        f"FROM (SELECT file_name, load_ts, {ev} AS ev FROM {feed} WHERE _rescued_data IS NULL) GROUP BY file_name"
+    )
+
+
+LATE_ROWS_REPORT_SQL = _union(
+    [_late_sql(feed) for feed in ["rating_history", "additional_ratings", "beliefs", "recommendations"]]
+)
+ELICITATION_SET_CONFLICTS_SQL = SILVER_CTES_SQL + """
+SELECT month_idx, movie_id, count(DISTINCT source_label) AS n_labels, count(*) AS n_rows,
+       list_sort(list_distinct(list(source_label))) AS labels
+FROM clean_elicitation_set WHERE movie_id IS NOT NULL AND month_idx IS NOT NULL
+GROUP BY month_idx, movie_id HAVING count(DISTINCT source_label) >= 2
+"""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions import columns as C
 from cinemetric.operators.relational import count_if
-from cinemetric.plans.gold import error_profile, seen_with, system_error_rows, user_prediction_rows
+from cinemetric.plans.gold import GOLD_CTES_SQL, error_profile, seen_with, system_error_rows, user_prediction_rows
+from cinemetric.plans.silver import SILVER_CTES_SQL
+from cinemetric.plans.silver import sql_round as _r
 from cinemetric.plans.silver import BELIEF_COLUMNS, LATEST_BELIEF_ORDER
 
 
@@ -120,3 +122,82 @@ def belief_timestamp_ties(beliefs: DataFrame) -> DataFrame:
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         .where(F.col("n_distinct") >= 2)
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_PCT = "CAST(count(CASE WHEN {0} THEN 1 END) AS DOUBLE) * 100.0 / count(*)"
+_ORDER_ASC = (
+    "recorded_at NULLS FIRST, is_seen_label NULLS FIRST, watch_date NULLS FIRST, "
+    "user_elicit_rating NULLS FIRST, user_predict_rating NULLS FIRST, system_predict_rating NULLS FIRST, "
+    "user_certainty NULLS FIRST, month_idx NULLS FIRST, source_group NULLS FIRST"
+)
+
+ACCURACY_DRIFT_SQL = GOLD_CTES_SQL + f"""
+SELECT movie_id, month_idx, count(*) AS record_count, {_r('avg(abs(d))', 4)} AS mae, {_r('avg(d)', 4)} AS mean_bias
+FROM sys_rows GROUP BY movie_id, month_idx
+"""
+SYSTEM_VS_ACTUAL_BY_SOURCE_SQL = GOLD_CTES_SQL + f"""
+SELECT source_group, count(*) AS record_count, count(DISTINCT movie_id) AS distinct_movies,
+       {_r('avg(abs(d))', 4)} AS mae, {_r('avg(d)', 4)} AS mean_bias,
+       {_r(_PCT.format('abs(d) <= 0.5'), 2)} AS pct_good
+FROM sys_rows GROUP BY source_group
+"""
+CERTAINTY_CALIBRATION_SQL = GOLD_CTES_SQL + f"""
+SELECT user_certainty, count(*) AS n, {_r('avg(e)', 4)} AS mae, {_r(_PCT.format('e <= 0.5'), 2)} AS pct_accurate
+FROM user_rows GROUP BY user_certainty
+"""
+USER_VS_SYSTEM_ACCURACY_SQL = SILVER_CTES_SQL + f"""
+, rows AS (
+  SELECT month_idx, abs(user_elicit_rating - user_predict_rating) AS eu,
+         abs(user_elicit_rating - system_predict_rating) AS es
+  FROM latest_beliefs
+  WHERE is_seen_label = 'seen' AND user_elicit_rating IS NOT NULL AND user_predict_rating IS NOT NULL
+    AND system_predict_rating IS NOT NULL
+)
+SELECT month_idx, count(*) AS n, {_r('avg(eu)', 4)} AS user_mae, {_r('avg(es)', 4)} AS system_mae,
+       {_r(_PCT.format('eu < es'), 2)} AS pct_user_better
+FROM rows GROUP BY month_idx
+"""
+VALUE_DOMAIN_SQL = SILVER_CTES_SQL + "SELECT DISTINCT user_elicit_rating FROM clean_beliefs"
+WATCH_DATE_FAILURES_SQL = SILVER_CTES_SQL + """
+, parsed AS (
+  SELECT watchDate, isSeen, wd,
+         CASE WHEN regexp_matches(wd, '^[0-9]{4}$') THEN TRY_CAST(wd || '-01-01' AS DATE)
+              WHEN regexp_matches(wd, '^[0-9]{4}-[0-9]{2}$') THEN TRY_CAST(wd || '-01' AS DATE)
+              WHEN regexp_matches(wd, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(wd AS DATE) END AS d
+  FROM (SELECT *, regexp_replace(watchDate, '^\\s+|\\s+$', '', 'g') AS wd FROM beliefs)
+  WHERE _rescued_data IS NULL AND watchDate IS NOT NULL
+)
+SELECT watchDate AS watch_date_text, count(*) AS n, count(CASE WHEN isSeen = 1 THEN 1 END) AS seen_rows
+FROM parsed WHERE d IS NULL GROUP BY watchDate
+"""
+BELIEF_TIMESTAMP_TIES_SQL = SILVER_CTES_SQL + """
+, copies AS (SELECT *, count(*) AS c FROM clean_beliefs WHERE recorded_at IS NOT NULL GROUP BY ALL)
+SELECT user_id, movie_id, recorded_at, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_distinct
+FROM copies GROUP BY user_id, movie_id, recorded_at HAVING count(*) >= 2
+"""
+BELIEF_OUTCOME_ACCURACY_SQL = SILVER_CTES_SQL + f"""
+, paired AS (
+  SELECT *,
+         last_value(CASE WHEN is_seen_label = 'not_seen' AND user_predict_rating IS NOT NULL
+                         THEN {{'p': user_predict_rating, 'c': user_certainty}} END IGNORE NULLS)
+           OVER (PARTITION BY user_id, movie_id ORDER BY {_ORDER_ASC}
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+         row_number() OVER (PARTITION BY user_id, movie_id
+                            ORDER BY recorded_at DESC NULLS LAST, is_seen_label DESC NULLS LAST,
+                                     watch_date DESC NULLS LAST, user_elicit_rating DESC NULLS LAST,
+                                     user_predict_rating DESC NULLS LAST, system_predict_rating DESC NULLS LAST,
+                                     user_certainty DESC NULLS LAST, month_idx DESC NULLS LAST,
+                                     source_group DESC NULLS LAST) AS rn
+  FROM clean_beliefs
+)
+, outcome_rows AS (
+  SELECT user_id, abs(user_elicit_rating - before.p) AS e, before.c AS certainty FROM paired
+  WHERE rn = 1 AND is_seen_label = 'seen' AND user_elicit_rating IS NOT NULL AND before IS NOT NULL
+)
+SELECT user_id, count(*) AS rated_movies_count, {_r('avg(e)', 4)} AS mean_absolute_error,
+       {_r('stddev_samp(e)', 4)} AS stddev_error, {_r('max(e)', 1)} AS max_error,
+       {_r('avg(certainty)', 4)} AS avg_certainty, {_r(_PCT.format('e <= 0.5'), 2)} AS pct_accurate_predictions
+FROM outcome_rows GROUP BY user_id
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.operators.relational import latest_per_key, well_formed
+from cinemetric.plans.silver import SILVER_CTES_SQL
 
 DIMENSION_COLUMNS = ["movie_id", "title", "genres", "file_name", "load_ts"]
 # Which delivered row of a movie wins: latest file (load time, then name),
@@ -30,3 +31,20 @@ def merge_movie_dimension(delivered: DataFrame, current: DataFrame | None = None
     """
     rows = delivered if current is None else current.select(*DIMENSION_COLUMNS).unionByName(delivered)
     return latest_per_key(rows, ["movie_id"], DIMENSION_ORDER)
+
+
+# Reference SQL (DuckDB), to follow the cleaning CTEs -------------------------
+
+DIMENSION_CTE_SQL = """
+, movie_dimension AS (
+  SELECT movie_id, title, genres, file_name, load_ts FROM (
+    SELECT movieId AS movie_id, title, genres, file_name, load_ts,
+           row_number() OVER (PARTITION BY movieId
+                              ORDER BY load_ts DESC NULLS LAST, file_name DESC NULLS LAST,
+                                       title DESC NULLS LAST, genres DESC NULLS LAST) AS rn
+    FROM movies WHERE _rescued_data IS NULL AND movieId IS NOT NULL)
+  WHERE rn = 1
+)
+"""
+
+MERGE_MOVIE_DIMENSION_SQL = SILVER_CTES_SQL + DIMENSION_CTE_SQL + "SELECT * FROM movie_dimension"

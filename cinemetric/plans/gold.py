@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions import columns as C
 from cinemetric.operators.relational import count_if
+from cinemetric.plans.silver import SILVER_CTES_SQL
+from cinemetric.plans.silver import sql_round as _r
 
 GENRE_COLUMNS = [
     "genre",
@@ -171,3 +173,75 @@ def elicitation_source_summary(elicitation: DataFrame, latest: DataFrame) -> Dat
             F.avg(F.when(both, F.abs(F.col("user_predict_rating") - F.col("user_elicit_rating")))), 4
         ).alias("avg_user_prediction_mae"),
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+GOLD_CTES_SQL = SILVER_CTES_SQL + f"""
+, genre_join AS (
+  SELECT r.*, m.genre FROM clean_ratings r
+  JOIN (SELECT movie_id, genre FROM clean_movies WHERE genre IS NOT NULL) m ON r.movie_id = m.movie_id
+)
+, genre_ratings AS (
+  SELECT genre, count(*) AS total_ratings, count(DISTINCT movie_id) AS distinct_movies,
+         count(DISTINCT user_id) AS distinct_users, {_r('avg(rating)', 4)} AS avg_rating,
+         {_r('min(rating)', 1)} AS min_rating, {_r('max(rating)', 1)} AS max_rating,
+         {_r('stddev_samp(rating)', 4)} AS stddev_rating,
+         {_r('CAST(count(CASE WHEN rating >= 4.0 THEN 1 END) AS DOUBLE) * 100.0 / count(*)', 2)} AS pct_high_ratings
+  FROM genre_join GROUP BY genre
+)
+, sys_rows AS (
+  SELECT *, system_predict_rating - user_elicit_rating AS d FROM latest_beliefs
+  WHERE is_seen_label = 'seen' AND system_predict_rating IS NOT NULL AND user_elicit_rating IS NOT NULL
+)
+, sys_metrics AS (
+  SELECT movie_id, count(*) AS record_count, count(DISTINCT user_id) AS distinct_users,
+         {_r('avg(system_predict_rating)', 4)} AS avg_system_pred,
+         {_r('avg(user_elicit_rating)', 4)} AS avg_actual_rating, avg(abs(d)) AS mae_raw,
+         {_r('stddev_samp(abs(d))', 4)} AS stddev_error, {_r('avg(d)', 4)} AS mean_bias
+  FROM sys_rows GROUP BY movie_id HAVING count(*) >= 5
+)
+, system_vs_actual AS (
+  SELECT s.movie_id, record_count, distinct_users, avg_system_pred, avg_actual_rating,
+         {_r('mae_raw', 4)} AS mae, stddev_error, mean_bias,
+         CASE WHEN mae_raw <= 0.5 THEN 'good' WHEN mae_raw <= 1.0 THEN 'fair' ELSE 'poor' END
+           AS prediction_quality,
+         t.title, t.year_movie
+  FROM sys_metrics s
+  LEFT JOIN (SELECT DISTINCT movie_id, title, year_movie FROM clean_movies) t ON s.movie_id = t.movie_id
+)
+, user_rows AS (
+  SELECT *, abs(user_elicit_rating - user_predict_rating) AS e FROM latest_beliefs
+  WHERE is_seen_label = 'seen' AND user_elicit_rating IS NOT NULL AND user_predict_rating IS NOT NULL
+)
+, user_belief_accuracy AS (
+  SELECT user_id, count(*) AS rated_movies_count, {_r('avg(e)', 4)} AS mean_absolute_error,
+         {_r('stddev_samp(e)', 4)} AS stddev_error, {_r('max(e)', 1)} AS max_error,
+         {_r('avg(user_certainty)', 4)} AS avg_certainty,
+         {_r('CAST(count(CASE WHEN e <= 0.5 THEN 1 END) AS DOUBLE) * 100.0 / count(*)', 2)} AS pct_accurate_predictions
+  FROM user_rows GROUP BY user_id
+)
+, es_join AS (
+  SELECT e.source_label, b.* FROM clean_elicitation_set e
+  JOIN latest_beliefs b ON e.movie_id = b.movie_id AND e.month_idx = b.month_idx
+)
+, elicitation_source_summary AS (
+  SELECT source_label, count(*) AS total_belief_records, count(DISTINCT movie_id) AS distinct_movies,
+         count(DISTINCT user_id) AS distinct_users,
+         count(CASE WHEN is_seen_label = 'seen' THEN 1 END) AS seen_count,
+         count(CASE WHEN is_seen_label = 'not_seen' THEN 1 END) AS not_seen_count,
+         count(CASE WHEN is_seen_label = 'no_response' THEN 1 END) AS no_response_count,
+         {_r('avg(user_predict_rating)', 4)} AS avg_predict_rating,
+         {_r('avg(user_certainty)', 4)} AS avg_certainty,
+         {_r("avg(CASE WHEN is_seen_label = 'seen' THEN user_elicit_rating END)", 4)} AS avg_actual_rating,
+         {_r('avg(system_predict_rating)', 4)} AS avg_system_pred,
+         {_r("avg(CASE WHEN is_seen_label = 'seen' AND user_predict_rating IS NOT NULL AND user_elicit_rating IS NOT NULL THEN abs(user_predict_rating - user_elicit_rating) END)", 4)}
+           AS avg_user_prediction_mae
+  FROM es_join GROUP BY source_label
+)
+"""
+
+GENRE_RATINGS_SQL = GOLD_CTES_SQL + "SELECT * FROM genre_ratings"
+SYSTEM_VS_ACTUAL_SQL = GOLD_CTES_SQL + "SELECT * FROM system_vs_actual"
+USER_BELIEF_ACCURACY_SQL = GOLD_CTES_SQL + "SELECT * FROM user_belief_accuracy"
+ELICITATION_SOURCE_SUMMARY_SQL = GOLD_CTES_SQL + "SELECT * FROM elicitation_source_summary"

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions import columns as C
 from cinemetric.operators.relational import count_if, union_all
-from cinemetric.plans.gold import genre_join
+from cinemetric.plans.dimension import DIMENSION_CTE_SQL
+from cinemetric.plans.gold import GOLD_CTES_SQL, genre_join
+from cinemetric.plans.silver import SILVER_CTES_SQL
+from cinemetric.plans.silver import sql_round as _r
 
 # Relative standard error asked of the distinct-count sketches: a 5% bound on
 # the estimate then sits five standard errors out.
@@ -214,3 +217,79 @@ def elicitation_coverage(elicitation: DataFrame, beliefs: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("offered_movies"),
         F.count("_answered").alias("answered_movies"),
     ).withColumn("coverage", C.ratio(F.col("answered_movies"), F.col("offered_movies")))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_PCT = "CAST(count(CASE WHEN {0} THEN 1 END) AS DOUBLE) * 100.0 / count(*)"
+_ACTIVITY_CTE = """
+, activity AS (
+  SELECT user_id, rated_at AS event_at, 'rating' AS kind FROM clean_ratings
+  UNION ALL SELECT user_id, recorded_at, 'answer' FROM clean_beliefs
+  UNION ALL SELECT user_id, recommended_at, 'recommendation' FROM clean_recommendations
+)
+"""
+
+LATEST_RATING_PER_USER_MOVIE_SQL = SILVER_CTES_SQL + """
+SELECT user_id, movie_id, rating, rated_at, source_table, n_ratings FROM (
+  SELECT *, count(*) OVER (PARTITION BY user_id, movie_id) AS n_ratings,
+         row_number() OVER (PARTITION BY user_id, movie_id
+                            ORDER BY rated_at DESC NULLS LAST, rating DESC,
+                                     CASE WHEN source_table = 'rating_history' THEN 1 ELSE 0 END DESC) AS rn
+  FROM clean_ratings) WHERE rn = 1
+"""
+MOVIE_RATING_SUMMARY_SQL = SILVER_CTES_SQL + DIMENSION_CTE_SQL + f"""
+, per_movie AS (
+  SELECT movie_id, count(*) AS total_ratings, count(DISTINCT user_id) AS distinct_users,
+         {_r('avg(rating)', 4)} AS avg_rating, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+  FROM clean_ratings GROUP BY movie_id
+)
+SELECT p.*, trim(regexp_replace(d.title, '\\s*\\([0-9]{{4}}\\)\\s*$', '')) AS title,
+       CAST(NULLIF(regexp_extract(d.title, '\\(([0-9]{{4}})\\)', 1), '') AS INTEGER) AS year_movie
+FROM per_movie p LEFT JOIN movie_dimension d ON p.movie_id = d.movie_id
+"""
+TOP_MOVIES_PER_GENRE_SQL = GOLD_CTES_SQL + f"""
+SELECT genre, rank, movie_id, n_ratings, avg_rating FROM (
+  SELECT genre, movie_id, n_ratings, avg_rating,
+         CAST(row_number() OVER (PARTITION BY genre ORDER BY n_ratings DESC, movie_id) AS INTEGER) AS rank
+  FROM (SELECT genre, movie_id, count(*) AS n_ratings, {_r('avg(rating)', 4)} AS avg_rating
+        FROM genre_join GROUP BY genre, movie_id))
+WHERE rank <= 10
+"""
+GENRE_RATING_TREND_SQL = GOLD_CTES_SQL + f"""
+SELECT genre, CAST(year(rated_date) AS INTEGER) AS rating_year, count(*) AS total_ratings,
+       count(DISTINCT user_id) AS distinct_users, {_r('avg(rating)', 4)} AS avg_rating,
+       {_r(_PCT.format('rating >= 4.0'), 2)} AS pct_high_ratings
+FROM genre_join GROUP BY genre, rating_year
+"""
+RATING_DISTRIBUTION_BY_GENRE_SQL = GOLD_CTES_SQL + f"""
+SELECT genre, rating, n, {_r('CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY genre)', 4)} AS share
+FROM (SELECT genre, rating, count(*) AS n FROM genre_join GROUP BY genre, rating)
+"""
+MONTHLY_RATING_VOLUME_SQL = SILVER_CTES_SQL + f"""
+SELECT source_table, CAST(date_trunc('month', rated_date) AS DATE) AS month, count(*) AS n_ratings,
+       count(DISTINCT user_id) AS active_users, {_r('avg(rating)', 4)} AS avg_rating
+FROM clean_ratings GROUP BY source_table, month
+"""
+USER_ACTIVITY_SUMMARY_SQL = SILVER_CTES_SQL + _ACTIVITY_CTE + """
+SELECT user_id, count(CASE WHEN kind = 'rating' THEN 1 END) AS n_ratings, count(CASE WHEN kind = 'answer' THEN 1 END) AS n_answers,
+       count(CASE WHEN kind = 'recommendation' THEN 1 END) AS n_recommendations,
+       min(event_at) AS first_activity, max(event_at) AS last_activity
+FROM activity WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+RATING_OUT_OF_RANGE_SQL = SILVER_CTES_SQL + """
+SELECT source_table, rating, count(*) AS n FROM clean_ratings
+WHERE NOT (NOT isnan(rating) AND rating BETWEEN 0.5 AND 5.0 AND rating * 2 = floor(rating * 2))
+GROUP BY source_table, rating
+"""
+ELICITATION_COVERAGE_SQL = SILVER_CTES_SQL + f"""
+, offered AS (
+  SELECT DISTINCT month_idx, source_label, movie_id FROM clean_elicitation_set
+  WHERE movie_id IS NOT NULL AND month_idx IS NOT NULL
+)
+, answered AS (SELECT DISTINCT movie_id, month_idx FROM clean_beliefs)
+SELECT month_idx, source_label, count(*) AS offered_movies, count(a.movie_id) AS answered_movies,
+       {_r('CAST(count(a.movie_id) AS DOUBLE) / count(*)', 4)} AS coverage
+FROM offered o LEFT JOIN answered a USING (movie_id, month_idx)
+GROUP BY month_idx, source_label
+"""

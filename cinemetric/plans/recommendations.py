@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.functions import columns as C
+from cinemetric.plans.silver import SILVER_CTES_SQL
+from cinemetric.plans.silver import sql_round as _r
 
 # Follow-up window after a recommendation: 30 days in seconds.
 FOLLOWUP_SECONDS = 2_592_000
@@ -41,12 +43,13 @@ def recommendation_followup(recs: DataFrame, ratings: DataFrame, window_seconds:
     """Share of recommendations the user rated within the window, per month."""
     rk = _timed_recommendations(recs)
     rt = _timed_ratings(ratings)
-    start = F.col("recommended_at")
+    start = F.unix_micros(F.col("recommended_at"))
+    rated = F.unix_micros(F.col("rated_at"))
     cond = (
         (rk["user_id"] == rt["_user"])
         & (rk["movie_id"] == rt["_movie"])
-        & (rt["rated_at"] >= start)
-        & (rt["rated_at"] <= start + F.make_interval(secs=F.lit(window_seconds)))
+        & (rated >= start)
+        & (rated <= start + F.lit(window_seconds * 1_000_000))
     )
     followed = rk.join(rt, cond, "left_semi").select(
         "user_id", "movie_id", "recommended_at", F.lit(1).alias("_followed")
@@ -113,3 +116,50 @@ def recommendation_novelty(recs: DataFrame, ratings: DataFrame) -> DataFrame:
         F.count(F.when(already, 1)).alias("n_already_rated"),
         F.count_distinct("movie_id").alias("distinct_movies"),
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_TIMED_RECS = """
+, timed_recs AS (
+  SELECT *, row_number() OVER () AS rid FROM clean_recommendations
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND recommended_at IS NOT NULL
+)
+, timed_ratings AS (
+  SELECT * FROM clean_ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL
+)
+"""
+
+RECOMMENDATION_FOLLOWUP_SQL = SILVER_CTES_SQL + _TIMED_RECS + f"""
+, flagged AS (
+  SELECT r.recommended_at, EXISTS (
+    SELECT 1 FROM timed_ratings t
+    WHERE t.user_id = r.user_id AND t.movie_id = r.movie_id
+      AND epoch_us(t.rated_at) BETWEEN epoch_us(r.recommended_at)
+                                   AND epoch_us(r.recommended_at) + 2592000000000) AS followed
+  FROM timed_recs r
+)
+SELECT CAST(date_trunc('month', CAST(recommended_at AS DATE)) AS DATE) AS month,
+       count(*) AS n_recommendations, count(CASE WHEN followed THEN 1 END) AS n_followed,
+       {_r('CAST(count(CASE WHEN followed THEN 1 END) AS DOUBLE) / count(*)', 4)} AS follow_rate
+FROM flagged GROUP BY month
+"""
+RECOMMENDATION_ERROR_SQL = SILVER_CTES_SQL + _TIMED_RECS + f"""
+, pairs AS (
+  SELECT r.rid, r.recommended_at, r.predicted_rating, t.rating,
+         row_number() OVER (PARTITION BY r.rid ORDER BY t.rated_at, t.rating) AS k
+  FROM timed_recs r JOIN timed_ratings t
+    ON t.user_id = r.user_id AND t.movie_id = r.movie_id AND t.rated_at >= r.recommended_at
+  WHERE r.predicted_rating IS NOT NULL
+)
+SELECT CAST(date_trunc('month', CAST(recommended_at AS DATE)) AS DATE) AS month, count(*) AS n_pairs,
+       {_r('avg(abs(predicted_rating - rating))', 4)} AS mae, {_r('avg(predicted_rating - rating)', 4)} AS mean_bias
+FROM pairs WHERE k = 1 GROUP BY month
+"""
+RECOMMENDATION_NOVELTY_SQL = SILVER_CTES_SQL + _TIMED_RECS + """
+SELECT user_id, count(*) AS n_recommendations,
+       count(CASE WHEN EXISTS (SELECT 1 FROM timed_ratings t WHERE t.user_id = r.user_id AND t.movie_id = r.movie_id
+                        AND t.rated_at < r.recommended_at) THEN 1 END) AS n_already_rated,
+       count(DISTINCT movie_id) AS distinct_movies
+FROM timed_recs r GROUP BY user_id
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions import columns as C
+from cinemetric.plans.gold import GOLD_CTES_SQL
+from cinemetric.plans.silver import sql_round as _r
 
 RESPONSE_TYPES = [("Seen", "seen_count"), ("Not Seen", "not_seen_count"), ("No Response", "no_response_count")]
 
@@ -131,3 +133,69 @@ def reliable_raters(accuracy: DataFrame, max_mae: float = 0.5, min_movies: int =
     return accuracy.where(
         (F.col("mean_absolute_error") <= max_mae) & (F.col("rated_movies_count") >= min_movies)
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_ENGAGEMENT_CTE = """
+, engagement_breakdown AS (
+  SELECT source_label, 'Seen' AS response_type, seen_count AS count FROM elicitation_source_summary
+  UNION ALL
+  SELECT source_label, 'Not Seen', not_seen_count FROM elicitation_source_summary
+  UNION ALL
+  SELECT source_label, 'No Response', no_response_count FROM elicitation_source_summary
+)
+"""
+
+BIAS_BY_SOURCE_SQL = GOLD_CTES_SQL + (
+    "SELECT source_label, avg_system_pred, avg_actual_rating FROM elicitation_source_summary"
+)
+QUALITY_DISTRIBUTION_SQL = GOLD_CTES_SQL + (
+    "SELECT prediction_quality, count(*) AS movie_count FROM system_vs_actual GROUP BY prediction_quality"
+)
+MOVIE_ERROR_TABLE_SQL = GOLD_CTES_SQL + """
+SELECT title, year_movie, mae, avg_system_pred, avg_actual_rating, mean_bias, prediction_quality, record_count
+FROM system_vs_actual ORDER BY mae, movie_id, title NULLS FIRST LIMIT 25 OFFSET 0
+"""
+BELIEFS_BY_SOURCE_SQL = GOLD_CTES_SQL + """
+SELECT source_label, total_belief_records FROM elicitation_source_summary
+ORDER BY total_belief_records DESC, source_label
+"""
+ENGAGEMENT_BREAKDOWN_SQL = GOLD_CTES_SQL + _ENGAGEMENT_CTE + "SELECT * FROM engagement_breakdown"
+GENRE_HEATMAP_SQL = GOLD_CTES_SQL + "SELECT stddev_rating, genre, pct_high_ratings FROM genre_ratings"
+GENRE_VOLUME_QUALITY_SQL = GOLD_CTES_SQL + "SELECT genre, total_ratings, avg_rating FROM genre_ratings"
+BEST_WORST_MOVIES_SQL = GOLD_CTES_SQL + """
+SELECT * FROM (
+  SELECT 'best' AS "group",
+         CAST(row_number() OVER (ORDER BY mae, movie_id, title NULLS FIRST) AS INTEGER) AS rank,
+         movie_id, title, year_movie, mae, record_count, prediction_quality
+  FROM system_vs_actual) WHERE rank <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'worst' AS "group",
+         CAST(row_number() OVER (ORDER BY mae DESC, movie_id, title NULLS FIRST) AS INTEGER) AS rank,
+         movie_id, title, year_movie, mae, record_count, prediction_quality
+  FROM system_vs_actual) WHERE rank <= 10
+"""
+ENGAGEMENT_SHARE_SQL = GOLD_CTES_SQL + _ENGAGEMENT_CTE + f"""
+SELECT source_label, response_type, count,
+       {_r('CAST(count AS DOUBLE) * 100.0 / NULLIF(sum(count) OVER (PARTITION BY source_label), 0)', 2)} AS pct
+FROM engagement_breakdown
+"""
+GENRE_QUADRANTS_SQL = GOLD_CTES_SQL + """
+, medians AS (
+  SELECT median(total_ratings) AS mv,
+         median(CASE WHEN NOT isnan(avg_rating) THEN avg_rating END) AS mr
+  FROM genre_ratings
+)
+SELECT genre, total_ratings, avg_rating,
+       total_ratings > mv AS above_median_volume,
+       CASE WHEN avg_rating IS NOT NULL AND NOT isnan(avg_rating) THEN avg_rating > mr END AS above_median_rating,
+       (NOT (total_ratings > mv))
+         AND (CASE WHEN avg_rating IS NOT NULL AND NOT isnan(avg_rating) THEN avg_rating > mr END)
+         AS is_sleeper_hit
+FROM genre_ratings, medians
+"""
+RELIABLE_RATERS_SQL = GOLD_CTES_SQL + """
+SELECT * FROM user_belief_accuracy WHERE mean_absolute_error <= 0.5 AND rated_movies_count >= 5
+"""

@@ -14,6 +14,7 @@ from cinemetric.operators import quality
 from cinemetric.plans import audits, beliefs, dimension, gold, layers, models, ratings, recommendations, reports, silver
 from cinemetric.session import lake_root, prepare_session, shared_dir
 from cinemetric.sources.feeds import FEEDS, read_bronze
+from cinemetric.streaming import incremental
 from cinemetric.sources.tables import write_and_read
 
 
@@ -91,6 +92,12 @@ def clean_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return _silver_job("clean_recommendations", spark, folder)
 
 
+def clean_ratings_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver ratings kept up to date by appending only files not seen before."""
+    src = Inputs(spark, folder)
+    return incremental.clean_ratings_incremental(src.spark, folder, f"{src.root()}/silver/clean_ratings_incremental")
+
+
 def latest_beliefs(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's latest answer per movie."""
     return Inputs(spark, folder).latest()

@@ -22,8 +22,6 @@ from cinemetric.plans.silver import sql_round as _r
 # Relative standard error asked of the distinct-count sketches: a 5% bound on
 # the estimate then sits five standard errors out.
 SKETCH_RSD = 0.01
-# Rank accuracy of approximate quantiles: 1 / 10,000 of the rows.
-QUANTILE_ACCURACY = 10_000
 
 
 def latest_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
@@ -126,10 +124,10 @@ def monthly_rating_volume(ratings: DataFrame) -> DataFrame:
 def _activity(ratings: DataFrame, beliefs: DataFrame, recommendations: DataFrame) -> DataFrame:
     return union_all(
         [
-            ratings.select("user_id", F.col("rated_at").alias("at"), F.lit("rating").alias("kind")),
-            beliefs.select("user_id", F.col("recorded_at").alias("at"), F.lit("answer").alias("kind")),
+            ratings.select("user_id", F.col("rated_at").alias("event_at"), F.lit("rating").alias("kind")),
+            beliefs.select("user_id", F.col("recorded_at").alias("event_at"), F.lit("answer").alias("kind")),
             recommendations.select(
-                "user_id", F.col("recommended_at").alias("at"), F.lit("recommendation").alias("kind")
+                "user_id", F.col("recommended_at").alias("event_at"), F.lit("recommendation").alias("kind")
             ),
         ]
     )
@@ -146,8 +144,8 @@ def user_activity_summary(ratings: DataFrame, beliefs: DataFrame, recommendation
             count_if(kind == "rating").alias("n_ratings"),
             count_if(kind == "answer").alias("n_answers"),
             count_if(kind == "recommendation").alias("n_recommendations"),
-            F.min("at").alias("first_activity"),
-            F.max("at").alias("last_activity"),
+            F.min("event_at").alias("first_activity"),
+            F.max("event_at").alias("last_activity"),
         )
     )
 
@@ -155,9 +153,9 @@ def user_activity_summary(ratings: DataFrame, beliefs: DataFrame, recommendation
 def approx_monthly_active_users(ratings: DataFrame, beliefs: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Activity rows and estimated distinct users per UTC month (HyperLogLog++)."""
     rows = _activity(ratings, beliefs, recommendations).where(
-        F.col("user_id").isNotNull() & F.col("at").isNotNull()
+        F.col("user_id").isNotNull() & F.col("event_at").isNotNull()
     )
-    return rows.groupBy(C.utc_month(F.col("at")).alias("month")).agg(
+    return rows.groupBy(C.utc_month(F.col("event_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.approx_count_distinct("user_id", SKETCH_RSD).alias("approx_users"),
     )
@@ -176,13 +174,35 @@ def approx_genre_distinct_users(movies: DataFrame, ratings: DataFrame) -> DataFr
     )
 
 
-def approx_rating_quantiles_by_genre(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Approximate quartiles of ratings per genre (NaN left out)."""
+def approx_rating_quantiles_by_genre(
+    movies: DataFrame, ratings: DataFrame, quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)
+) -> DataFrame:
+    """Quartiles of ratings per genre (NaN left out), as nearest-rank values.
+
+    Ratings first collapse to a histogram per (genre, rating) with map-side
+    partial counts, so the rows never travel; each genre's window then runs
+    over its distinct rating values only (a handful on a star scale).  For
+    quantile q the answer is the rating whose rank span lies nearest to
+    q * n, the lower rating on ties, so it is always a rating that occurs.
+    """
     rows = genre_join(movies, ratings).where(~F.isnan("rating"))
-    q = F.percentile_approx("rating", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    return rows.groupBy("genre").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "genre", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")
-    )
+    hist = rows.groupBy("genre", "rating").agg(F.count(F.lit(1)).alias("_c"))
+    by_value = Window.partitionBy("genre").orderBy("rating")
+    spans = hist.select(
+        "genre",
+        "rating",
+        F.sum("_c").over(by_value.rowsBetween(Window.unboundedPreceding, 0)).alias("_last"),
+        F.sum("_c").over(Window.partitionBy("genre")).alias("_n"),
+        "_c",
+    ).withColumn("_first", F.col("_last") - F.col("_c") + 1)
+    picks = []
+    for i, q in enumerate(quantiles):
+        target = F.col("_n") * F.lit(q)
+        distance = F.greatest(F.col("_first") - target, target - F.col("_last"), F.lit(0.0))
+        picks.append(F.min_by("rating", F.struct(distance, F.col("rating"))).alias(f"_q{i}"))
+    out = spans.groupBy("genre").agg(F.first("_n").alias("n"), *picks)
+    names = ["p25", "p50", "p75"] if len(quantiles) == 3 else [f"q{i}" for i in range(len(quantiles))]
+    return out.select("genre", "n", *[F.col(f"_q{i}").alias(name) for i, name in enumerate(names)])
 
 
 def approx_top_rated_movies(ratings: DataFrame, k: int = 20) -> DataFrame:

@@ -180,3 +180,23 @@ def run_report(spark: SparkSession, runs: list[IngestRun], bronze_dirs: dict[str
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def _feed_job(feed: str):
+    def ingest(spark: SparkSession, landing: str, out: str) -> IngestRun:
+        return ingest_feed(spark, feed, landing, f"{out}/table", f"{out}/_checkpoint")
+
+    ingest.__name__ = f"ingest_{feed}"
+    ingest.__doc__ = (
+        f"Append new {feed} landing files under ``landing`` to the bronze table "
+        f"``out/table`` (checkpoint in ``out/_checkpoint``)."
+    )
+    return ingest
+
+
+ingest_movies = _feed_job("movies")
+ingest_rating_history = _feed_job("rating_history")
+ingest_additional_ratings = _feed_job("additional_ratings")
+ingest_beliefs = _feed_job("beliefs")
+ingest_elicitation_set = _feed_job("elicitation_set")
+ingest_recommendations = _feed_job("recommendations")

@@ -8,6 +8,8 @@ is row-local work (no shuffle) except the latest-answer pick.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,26 +72,31 @@ def clean_movies(raw: DataFrame) -> DataFrame:
     )
 
 
-def _typed_ratings(raw: DataFrame, tag: str) -> DataFrame:
+def _typed_ratings(raw: DataFrame, tag: str, carry: Sequence[str]) -> DataFrame:
     rows = well_formed(raw).select(
         F.col("userId").alias("user_id"),
         F.col("movieId").alias("movie_id"),
         C.lenient_double(F.col("rating")).alias("rating"),
         C.lenient_epoch_seconds(F.col("tstamp")).alias("rated_at"),
+        *carry,
     )
     return tagged(rows.where(F.col("rating").isNotNull()), "source_table", tag)
 
 
-def clean_ratings(history: DataFrame, additional: DataFrame) -> DataFrame:
+def clean_ratings(history: DataFrame, additional: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Both rating feeds as one typed table, tagged with the feed of each row.
 
     Rows whose rating is not a number are dropped; no range check is applied.
-    A rating time that is not whole seconds becomes NULL.
+    A rating time that is not whole seconds becomes NULL.  ``carry`` names
+    bronze columns (such as ``load_ts``) to keep at the end.
     """
     both = union_all(
-        [_typed_ratings(history, C.RATING_FEED_TAGS[0]), _typed_ratings(additional, C.RATING_FEED_TAGS[1])]
+        [
+            _typed_ratings(history, C.RATING_FEED_TAGS[0], carry),
+            _typed_ratings(additional, C.RATING_FEED_TAGS[1], carry),
+        ]
     )
-    return both.withColumn("rated_date", C.utc_date(F.col("rated_at"))).select(*RATING_COLUMNS)
+    return both.withColumn("rated_date", C.utc_date(F.col("rated_at"))).select(*RATING_COLUMNS, *carry)
 
 
 def clean_beliefs(raw: DataFrame) -> DataFrame:
@@ -120,13 +127,14 @@ def clean_elicitation_set(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_recommendations(raw: DataFrame) -> DataFrame:
-    """Typed recommendation log with epoch times converted."""
+def clean_recommendations(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed recommendation log with epoch times converted (``carry`` as above)."""
     return well_formed(raw).select(
         F.col("userId").cast("bigint").alias("user_id"),
         F.col("movieId").cast("bigint").alias("movie_id"),
         F.col("predictedRating").cast("double").alias("predicted_rating"),
         C.epoch_to_timestamp(F.col("tstamp").cast("bigint")).alias("recommended_at"),
+        *carry,
     )
 
 

@@ -104,6 +104,78 @@ def read_upserted_beliefs(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(stored, ["user_id", "movie_id"], silver.LATEST_BELIEF_ORDER)
 
 
+# Follow-up window after a recommendation (30 days) and the largest gap in
+# landing time between a recommendation's file and a rating's file that the
+# join still pairs (it bounds the state kept on both sides).
+FOLLOWUP_SECONDS = 2_592_000
+MAX_FILE_GAP = "730 days"
+
+
+def stream_recommendation_followup(
+    spark: SparkSession,
+    recommendations_dir: str,
+    history_dir: str,
+    additional_dir: str,
+    out: str,
+    checkpoint: str,
+    max_file_gap: str = MAX_FILE_GAP,
+) -> DataFrame:
+    """Stream-to-stream join of recommendations with ratings within 30 days.
+
+    Pairs share user and movie, and the rating time lies in the 30 days from
+    the recommendation.  Watermarks are on file landing time, not event
+    time: a late file's rows are still paired (event-time watermarks would
+    drop them), and state on each side is evicted once the other side's
+    files have landed more than ``max_file_gap`` later.  Each micro-batch's
+    pairs go to their own partition, rewritten on retry, so a restart
+    repeats no pair.
+    """
+    recs = (
+        silver.clean_recommendations(read_bronze_stream(spark, "recommendations", recommendations_dir), ["load_ts"])
+        .where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("recommended_at").isNotNull())
+        .withColumnRenamed("load_ts", "_rec_landed")
+        .withWatermark("_rec_landed", max_file_gap)
+    )
+    rates = (
+        silver.clean_ratings(
+            read_bronze_stream(spark, "rating_history", history_dir),
+            read_bronze_stream(spark, "additional_ratings", additional_dir),
+            ["load_ts"],
+        )
+        .where(F.col("rated_at").isNotNull())
+        .select(
+            F.col("user_id").alias("_user"),
+            F.col("movie_id").alias("_movie"),
+            "rated_at",
+            "rating",
+            F.col("load_ts").alias("_rate_landed"),
+        )
+        .withWatermark("_rate_landed", max_file_gap)
+    )
+    start = F.unix_micros(F.col("recommended_at"))
+    rated = F.unix_micros(F.col("rated_at"))
+    gap = F.expr(f"INTERVAL {max_file_gap}")
+    cond = (
+        (F.col("user_id") == F.col("_user"))
+        & (F.col("movie_id") == F.col("_movie"))
+        & (rated >= start)
+        & (rated <= start + F.lit(FOLLOWUP_SECONDS * 1_000_000))
+        & (F.col("_rate_landed") >= F.col("_rec_landed") - gap)
+        & (F.col("_rate_landed") <= F.col("_rec_landed") + gap)
+    )
+    pairs = recs.join(rates, cond, "inner").select(
+        "user_id", "movie_id", "recommended_at", "predicted_rating", "rated_at", "rating"
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COL}={batch_id}")
+
+    _run(pairs, "recommendation_followup", checkpoint, append, "append")
+    return spark.read.parquet(out).select(
+        "user_id", "movie_id", "recommended_at", "predicted_rating", "rated_at", "rating"
+    )
+
+
 def stream_rating_counts_with_watermark(
     spark: SparkSession,
     history_dir: str,
@@ -151,3 +223,9 @@ SELECT genre, count(*) AS total_ratings, count(CASE WHEN rating >= 4.0 THEN 1 EN
 FROM genre_join GROUP BY genre
 """
 STREAM_LATEST_BELIEFS_SQL = silver.LATEST_BELIEFS_SQL
+STREAM_RECOMMENDATION_FOLLOWUP_SQL = silver.SILVER_CTES_SQL + """
+SELECT r.user_id, r.movie_id, r.recommended_at, r.predicted_rating, t.rated_at, t.rating
+FROM clean_recommendations r JOIN clean_ratings t
+  ON r.user_id = t.user_id AND r.movie_id = t.movie_id
+ AND epoch_us(t.rated_at) BETWEEN epoch_us(r.recommended_at) AND epoch_us(r.recommended_at) + 2592000000000
+"""

@@ -11,7 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemetric.operators import quality
-from cinemetric.plans import audits, beliefs, dimension, gold, layers, models, ratings, recommendations, reports, silver
+from cinemetric.plans import (
+    audits,
+    beliefs,
+    dimension,
+    gold,
+    layers,
+    models,
+    ratings,
+    recommendations,
+    reports,
+    silver,
+    similarity,
+)
 from cinemetric.session import lake_root, prepare_session, shared_dir
 from cinemetric.sources.feeds import FEEDS, read_bronze
 from cinemetric.streaming import incremental
@@ -323,6 +335,12 @@ def bias_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.bias_baseline_model(ratings.training_ratings(src.latest_ratings()))
 
 
+def item_similarity(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Top-k co-rating cosine neighbours of each movie (latest ratings)."""
+    src = Inputs(spark, folder)
+    return similarity.item_similarity(ratings.training_ratings(src.latest_ratings()), k)
+
+
 def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted survey ratings from the bias model fitted on rating history."""
     src = Inputs(spark, folder)

@@ -4,8 +4,8 @@
   regularised means.  Each half-step is a join of the ratings with the other
   side's biases and a grouping; the biases are one row per movie or user,
   so the planner may broadcast them when small and otherwise shuffle-joins.
-  Lineage is cut after every iteration with a reliable checkpoint, so a lost
-  executor recomputes one iteration, not the whole fit.
+  Lineage is cut every couple of iterations with a reliable checkpoint, so
+  a lost executor recomputes a bounded stretch, not the whole fit.
 * ``system_prediction_calibration`` is an ordinary least-squares line per
   strategy code from five sums (closed form, one aggregation).
 """
@@ -23,6 +23,8 @@ MOVIE_SHRINKAGE = 25.0
 USER_SHRINKAGE = 10.0
 ITERATIONS = 10
 RATING_RANGE = (0.5, 5.0)
+# Iterations between lineage cuts of the bias tables.
+CUT_EVERY = 2
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -30,6 +32,17 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Largest bias table broadcast to the rating side; beyond it the update is a
+# shuffle join.  A bias row is an id, a double and a count (~32 bytes).
+BROADCAST_BYTES = 256 * 1024 * 1024
+BIAS_ROW_BYTES = 32
+
+
+def _side(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast the bias table when its row count proves it small enough."""
+    return F.broadcast(df) if rows * BIAS_ROW_BYTES <= BROADCAST_BYTES else df
+
+
 def bias_baseline_model(
     training: DataFrame,
     iterations: int = ITERATIONS,
@@ -41,31 +54,49 @@ def bias_baseline_model(
     ``training`` holds user_id, movie_id and a finite rating.  Output rows:
     ('global', 0, mu, n), then one per movie and per user with its bias and
     rating count.
+
+    The residuals are materialised once, in two copies hash-partitioned by
+    movie and by user, so each half-step groups without a shuffle of the
+    ratings; the other side's biases (one row per user or movie) are
+    broadcast when their counted size allows, else joined by shuffle.
     """
-    stats = training.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n")).first()
+    spark = training.sparkSession
+    stats = training.agg(
+        F.avg("rating").alias("mu"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("movie_id").alias("movies"),
+    ).first()
     mu, total = stats["mu"], stats["n"]
-    resid = training.select("user_id", "movie_id", (F.col("rating") - F.lit(mu).cast("double")).alias("_r"))
-    resid = _cut(resid)
-    users = _cut(resid.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("bias", F.lit(0.0)))
+    resid = _cut(training.select("user_id", "movie_id", (F.col("rating") - F.lit(mu).cast("double")).alias("_r")))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_movie = resid.repartition(parts, "movie_id").persist()
+    by_user = resid.repartition(parts, "user_id").persist()
+    users = by_user.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("bias", F.lit(0.0))
     movies = None
-    for _ in range(iterations):
-        movies = _cut(
-            resid.join(users.select("user_id", F.col("bias").alias("_bu")), "user_id")
+    for step in range(iterations):
+        bu = _side(users.select("user_id", F.col("bias").alias("_bu")), stats["users"])
+        movies = (
+            by_movie.join(bu, "user_id")
             .groupBy("movie_id")
             .agg(
                 (F.sum(F.col("_r") - F.col("_bu")) / (F.lit(movie_shrinkage) + F.count(F.lit(1)))).alias("bias"),
                 F.count(F.lit(1)).alias("n"),
             )
         )
-        users = _cut(
-            resid.join(movies.select("movie_id", F.col("bias").alias("_bi")), "movie_id")
+        bi = _side(movies.select("movie_id", F.col("bias").alias("_bi")), stats["movies"])
+        users = (
+            by_user.join(bi, "movie_id")
             .groupBy("user_id")
             .agg(
                 (F.sum(F.col("_r") - F.col("_bi")) / (F.lit(user_shrinkage) + F.count(F.lit(1)))).alias("bias"),
                 F.count(F.lit(1)).alias("n"),
             )
         )
-    spark = training.sparkSession
+        if (step + 1) % CUT_EVERY == 0 or step + 1 == iterations:
+            movies, users = _cut(movies), _cut(users)
+    by_movie.unpersist()
+    by_user.unpersist()
     head = spark.createDataFrame(
         [("global", 0, None if mu is None else float(mu), int(total))],
         "entity string, id bigint, bias double, n bigint",

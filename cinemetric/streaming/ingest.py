@@ -109,7 +109,7 @@ def _committed_batches(spark: SparkSession, bronze_dir: str) -> int:
     return max(ids) + 1 if ids else 0
 
 
-def ingest_feed(
+def start_ingest(
     spark: SparkSession,
     feed: str,
     landing_dir: str,
@@ -117,8 +117,8 @@ def ingest_feed(
     checkpoint_dir: str,
     header: list[str] | None = None,
     max_files_per_trigger: int | None = None,
-) -> IngestRun:
-    """Append the landing files not yet consumed to the feed's bronze table."""
+):
+    """Start the ingestion stream of one feed; returns (query, first batch id)."""
     start = _committed_batches(spark, bronze_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -132,6 +132,11 @@ def ingest_feed(
         .foreachBatch(write_batch)
         .start()
     )
+    return query, start
+
+
+def finish_ingest(spark: SparkSession, feed: str, query, start: int, bronze_dir: str) -> IngestRun:
+    """Wait for a started ingestion stream; report the batches it added."""
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
@@ -140,6 +145,20 @@ def ingest_feed(
     return IngestRun(feed, start, end - 1)
 
 
+def ingest_feed(
+    spark: SparkSession,
+    feed: str,
+    landing_dir: str,
+    bronze_dir: str,
+    checkpoint_dir: str,
+    header: list[str] | None = None,
+    max_files_per_trigger: int | None = None,
+) -> IngestRun:
+    """Append the landing files not yet consumed to the feed's bronze table."""
+    query, start = start_ingest(spark, feed, landing_dir, bronze_dir, checkpoint_dir, header, max_files_per_trigger)
+    return finish_ingest(spark, feed, query, start, bronze_dir)
+
+
 def read_bronze_stream(spark: SparkSession, feed: str, bronze_dir: str, max_files: int | None = None) -> DataFrame:
     """The stored bronze table of a feed as a stream of its micro-batch files."""
     schema = T.StructType([*bronze_schema(feed).fields, T.StructField(BATCH_COL, T.IntegerType(), True)])

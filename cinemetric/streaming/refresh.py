@@ -15,7 +15,7 @@ from cinemetric.operators import quality
 from cinemetric.plans import layers
 from cinemetric.session import prepare_session
 from cinemetric.sources.feeds import FEEDS
-from cinemetric.streaming.ingest import ingest_feed, read_bronze_dir, run_report
+from cinemetric.streaming.ingest import finish_ingest, read_bronze_dir, run_report, start_ingest
 
 
 def bronze_dir(lake: str, feed: str) -> str:
@@ -25,13 +25,15 @@ def bronze_dir(lake: str, feed: str) -> str:
 def ingest_all_feeds(spark: SparkSession, landing_dirs: Mapping[str, str], lake: str) -> DataFrame:
     """Refresh all six bronze tables from their landing folders, one checkpoint each.
 
-    Returns per feed the lines, malformed lines and files this run added.
+    The six streams run concurrently and share the cluster.  Returns per
+    feed the lines, malformed lines and files this run added.
     """
     prepare_session(spark)
-    runs = [
-        ingest_feed(spark, feed, landing_dirs[feed], bronze_dir(lake, feed), f"{lake}/checkpoints/{feed}")
+    started = {
+        feed: start_ingest(spark, feed, landing_dirs[feed], bronze_dir(lake, feed), f"{lake}/checkpoints/{feed}")
         for feed in FEEDS
-    ]
+    }
+    runs = [finish_ingest(spark, feed, *started[feed], bronze_dir(lake, feed)) for feed in FEEDS]
     return run_report(spark, runs, {feed: bronze_dir(lake, feed) for feed in FEEDS})
 
 

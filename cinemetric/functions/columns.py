@@ -140,13 +140,3 @@ def pct(part: Column, whole: Column, places: int = 2) -> Column:
 def ratio(part: Column, whole: Column, places: int = 4) -> Column:
     """Rounded ratio ``part / whole`` as a double; NULL when ``whole`` is 0."""
     return r(F.try_divide(part.cast("double"), whole.cast("double")), places)
-
-
-def sample_sd(n: Column, total: Column, squares: Column) -> Column:
-    """Sample standard deviation from count, sum and sum of squares.
-
-    Lets a spread be combined from partial aggregates; NULL for fewer than two
-    values, and never negative from rounding.
-    """
-    var = F.try_divide(squares - total * total / n, n - 1)
-    return F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))))

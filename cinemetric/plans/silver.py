@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cinemetric.functions import columns as C
 from cinemetric.operators.relational import latest_per_key, tagged, union_all, well_formed
 
-MOVIE_COLUMNS = ["movie_id", "title", "year_movie", "is_imax", "genre"]
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "rated_date", "source_table"]
 BELIEF_COLUMNS = [
     "user_id",
@@ -31,8 +30,6 @@ BELIEF_COLUMNS = [
     "month_idx",
     "source_group",
 ]
-ELICITATION_COLUMNS = ["movie_id", "month_idx", "source_label", "presented_at"]
-RECOMMENDATION_COLUMNS = ["user_id", "movie_id", "predicted_rating", "recommended_at"]
 
 # Order that decides the latest answer of a user about a movie: newest time
 # first, then the other columns, each descending with NULL last.

@@ -71,7 +71,3 @@ def bronze_schema(feed: str) -> T.StructType:
 def read_bronze(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Read the stored bronze table of one feed from ``folder/<feed>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{feed}.parquet")
-
-
-def read_bronze_tables(spark: SparkSession, folder: str, *feeds: str) -> list[DataFrame]:
-    return [read_bronze(spark, folder, feed) for feed in feeds]

@@ -55,10 +55,12 @@ def bias_baseline_model(
     ('global', 0, mu, n), then one per movie and per user with its bias and
     rating count.
 
-    The residuals are materialised once, in two copies hash-partitioned by
-    movie and by user, so each half-step groups without a shuffle of the
-    ratings; the other side's biases (one row per user or movie) are
-    broadcast when their counted size allows, else joined by shuffle.
+    The residuals are materialised once (lineage cut) and kept in their
+    balanced scan partitions.  In each half-step the other side's biases
+    (one row per user or movie) are broadcast when their counted size allows,
+    else joined by shuffle, and the grouping sums map-side first, so only
+    partial sums per key and task are shuffled and a hot movie or user is
+    never gathered into one task.
     """
     spark = training.sparkSession
     stats = training.agg(
@@ -69,15 +71,13 @@ def bias_baseline_model(
     ).first()
     mu, total = stats["mu"], stats["n"]
     resid = _cut(training.select("user_id", "movie_id", (F.col("rating") - F.lit(mu).cast("double")).alias("_r")))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_movie = resid.repartition(parts, "movie_id").persist()
-    by_user = resid.repartition(parts, "user_id").persist()
-    users = by_user.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("bias", F.lit(0.0))
+    resid = resid.persist()
+    users = resid.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("bias", F.lit(0.0))
     movies = None
     for step in range(iterations):
         bu = _side(users.select("user_id", F.col("bias").alias("_bu")), stats["users"])
         movies = (
-            by_movie.join(bu, "user_id")
+            resid.join(bu, "user_id")
             .groupBy("movie_id")
             .agg(
                 (F.sum(F.col("_r") - F.col("_bu")) / (F.lit(movie_shrinkage) + F.count(F.lit(1)))).alias("bias"),
@@ -86,7 +86,7 @@ def bias_baseline_model(
         )
         bi = _side(movies.select("movie_id", F.col("bias").alias("_bi")), stats["movies"])
         users = (
-            by_user.join(bi, "movie_id")
+            resid.join(bi, "movie_id")
             .groupBy("user_id")
             .agg(
                 (F.sum(F.col("_r") - F.col("_bi")) / (F.lit(user_shrinkage) + F.count(F.lit(1)))).alias("bias"),
@@ -95,8 +95,7 @@ def bias_baseline_model(
         )
         if (step + 1) % CUT_EVERY == 0 or step + 1 == iterations:
             movies, users = _cut(movies), _cut(users)
-    by_movie.unpersist()
-    by_user.unpersist()
+    resid.unpersist()
     head = spark.createDataFrame(
         [("global", 0, None if mu is None else float(mu), int(total))],
         "entity string, id bigint, bias double, n bigint",

@@ -29,13 +29,16 @@ def _timed_recommendations(recs: DataFrame, *extra: str) -> DataFrame:
 
 
 def _timed_ratings(ratings: DataFrame) -> DataFrame:
-    return ratings.where(
-        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull()
-    ).select(
-        F.col("user_id").alias("_user"),
-        F.col("movie_id").alias("_movie"),
-        "rated_at",
-        "rating",
+    """Ratings with ids and a time, one row per (user, movie, time).
+
+    Only the lowest rating at a given time can matter to the matching below,
+    so copies and same-second re-ratings collapse first (map-side), and a
+    heavily repeated rating never reaches the join as more than one row.
+    """
+    return (
+        ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull())
+        .groupBy(F.col("user_id").alias("_user"), F.col("movie_id").alias("_movie"), "rated_at")
+        .agg(F.min("rating").alias("rating"))
     )
 
 

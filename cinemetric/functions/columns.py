@@ -47,14 +47,16 @@ MAX_EPOCH_SECONDS = 9_223_372_036_854
 DAY_SECONDS = 86_400
 
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_SPECIAL_NUMBER = r"^(?i)(nan|[+-]?infinity)$"
+_SPECIAL_NUMBERS = ["nan", "infinity", "+infinity", "-infinity"]
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space as regular expressions define it: space, tab, newline, vertical
+# tab, form feed, carriage return.
+_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def strip_edges(text: Column) -> Column:
     """Remove surrounding white space of any kind (spaces, tabs, newlines)."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def lenient_double(text: Column) -> Column:
@@ -62,7 +64,7 @@ def lenient_double(text: Column) -> Column:
     t = strip_edges(text)
     return (
         F.when(t.rlike(_DECIMAL_NUMBER), t.try_cast("double"))
-        .when(t.rlike(_SPECIAL_NUMBER), t.try_cast("double"))
+        .when(F.lower(t).isin(*_SPECIAL_NUMBERS), t.try_cast("double"))
     )
 
 

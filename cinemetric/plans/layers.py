@@ -8,6 +8,7 @@ shares them among the three belief marts.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,16 +55,27 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def write_all(frames: Mapping[str, DataFrame], root: str, layer: str) -> dict[str, DataFrame]:
+    """Overwrite several independent tables of one layer; return the stored tables.
+
+    The writes are submitted as concurrent Spark jobs, so small tables do not
+    leave the cluster idle while one of them finishes.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        stored = {name: pool.submit(write_and_read, df, root, layer, name) for name, df in frames.items()}
+        return {name: job.result() for name, job in stored.items()}
+
+
 def build_silver(raw: Callable[[str], DataFrame], root: str) -> dict[str, DataFrame]:
     """Overwrite the five silver tables under ``root``; return the stored tables."""
-    return {name: write_and_read(df, root, "silver", name) for name, df in silver_frames(raw).items()}
+    return write_all(silver_frames(raw), root, "silver")
 
 
 def build_gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Overwrite the four marts under ``root`` from the stored silver tables."""
     tables = {name: read_table(spark, root, "silver", name) for name in SILVER_TABLES}
     latest = write_and_read(silver.latest_beliefs(tables["clean_beliefs"]), root, "work", "latest_beliefs")
-    return {name: write_and_read(df, root, "gold", name) for name, df in mart_frames(tables, latest).items()}
+    return write_all(mart_frames(tables, latest), root, "gold")
 
 
 def built_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

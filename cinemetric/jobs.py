@@ -24,7 +24,7 @@ from cinemetric.plans import (
     silver,
     similarity,
 )
-from cinemetric.session import lake_root, prepare_session, shared_dir
+from cinemetric.session import lake_root, prepare_session
 from cinemetric.sources.feeds import FEEDS, read_bronze
 from cinemetric.streaming import incremental
 from cinemetric.sources.tables import write_and_read
@@ -331,7 +331,6 @@ def elicitation_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def bias_baseline_model(spark: SparkSession, folder: str) -> DataFrame:
     """Global mean plus user and movie biases fitted on the latest ratings."""
     src = Inputs(spark, folder)
-    shared_dir(spark)
     return models.bias_baseline_model(ratings.training_ratings(src.latest_ratings()))
 
 
@@ -344,7 +343,6 @@ def item_similarity(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted survey ratings from the bias model fitted on rating history."""
     src = Inputs(spark, folder)
-    shared_dir(spark)
     return models.rating_prediction_model(ratings.training_ratings(src.latest_ratings()), src.latest())
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions import columns as C
 from cinemetric.plans.gold import seen_with, system_error_rows
+from cinemetric.session import shared_dir
 
 # Shrinkage of the movie and user biases towards zero (pseudo-counts).
 MOVIE_SHRINKAGE = 25.0
@@ -29,6 +30,7 @@ CUT_EVERY = 2
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder, ending its lineage."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -93,9 +93,9 @@ def user_vs_system_accuracy(latest: DataFrame) -> DataFrame:
     )
 
 
-def value_domain(beliefs: DataFrame) -> DataFrame:
-    """Distinct elicited ratings, NULL and NaN included once each."""
-    return beliefs.select("user_elicit_rating").distinct()
+def value_domain(df: DataFrame, column: str = "user_elicit_rating") -> DataFrame:
+    """Distinct values of ``column`` (by default the elicited rating), NULL and NaN once each."""
+    return df.select(column).distinct()
 
 
 def watch_date_failures(raw: DataFrame) -> DataFrame:

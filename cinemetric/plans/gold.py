@@ -49,23 +49,32 @@ def genre_join(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def genre_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Rating volume, level and spread per genre."""
+    """Rating volume, level and spread per genre.
+
+    Two exact distinct counts in one grouping make Spark triple every joined
+    rating (Expand).  Instead the big grouping keeps one distinct count
+    (users) and the number of rated movies per genre comes from a per-movie
+    aggregate of the ratings, one row per movie, joined to the catalogue.
+    """
     rating = F.col("rating")
     n = F.count(F.lit(1))
-    return (
-        genre_join(movies, ratings)
+    stats = genre_join(movies, ratings).groupBy("genre").agg(
+        n.alias("total_ratings"),
+        F.count_distinct("user_id").alias("distinct_users"),
+        C.r(F.avg(rating), 4).alias("avg_rating"),
+        C.r(F.min(rating), 1).alias("min_rating"),
+        C.r(F.max(rating), 1).alias("max_rating"),
+        C.r(F.stddev_samp(rating), 4).alias("stddev_rating"),
+        C.pct(count_if(rating >= 4.0), n).alias("pct_high_ratings"),
+    )
+    rated = ratings.where(F.col("movie_id").isNotNull()).select("movie_id").distinct()
+    titles = movies.where(F.col("genre").isNotNull()).select("movie_id", "genre")
+    distinct_movies = (
+        titles.join(rated, "movie_id", "left_semi")
         .groupBy("genre")
-        .agg(
-            n.alias("total_ratings"),
-            F.count_distinct("movie_id").alias("distinct_movies"),
-            F.count_distinct("user_id").alias("distinct_users"),
-            C.r(F.avg(rating), 4).alias("avg_rating"),
-            C.r(F.min(rating), 1).alias("min_rating"),
-            C.r(F.max(rating), 1).alias("max_rating"),
-            C.r(F.stddev_samp(rating), 4).alias("stddev_rating"),
-            C.pct(count_if(rating >= 4.0), n).alias("pct_high_ratings"),
-        )
+        .agg(F.count_distinct("movie_id").alias("distinct_movies"))
     )
+    return stats.join(distinct_movies, "genre", "inner").select(*GENRE_COLUMNS)
 
 
 def seen_with(latest: DataFrame, *required: str) -> DataFrame:

@@ -32,7 +32,9 @@ def main(argv: list[str]) -> int:
         print(__doc__)
         return 0
     if argv[0] == "--list":
-        print("\n".join(sorted(table)))
+        for name in sorted(table):
+            summary = (table[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name:34s} {summary}")
         return 0
     if argv[0] not in table or len(argv) < 2:
         print(f"unknown job or missing folder; try --list\n{__doc__}", file=sys.stderr)

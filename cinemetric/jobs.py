@@ -173,46 +173,57 @@ def _source_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bias_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """System prediction against actual rating per elicitation strategy."""
     return reports.bias_by_source(_source_mart(spark, folder))
 
 
 def quality_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of per-movie error rows in each prediction quality tier."""
     return reports.quality_distribution(_system_mart(spark, folder))
 
 
 def movie_error_table(spark: SparkSession, folder: str, page: int = 0) -> DataFrame:
+    """One page (25 rows) of the per-movie error table, lowest error first."""
     return reports.movie_error_table(_system_mart(spark, folder), page)
 
 
 def beliefs_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey answers per elicitation strategy, largest first."""
     return reports.beliefs_by_source(_source_mart(spark, folder))
 
 
 def engagement_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Seen, not-seen and no-response counts per strategy, as rows."""
     return reports.engagement_breakdown(_source_mart(spark, folder))
 
 
 def genre_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread and share of high ratings per genre."""
     return reports.genre_heatmap(_genre_mart(spark, folder))
 
 
 def genre_volume_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating volume against average rating per genre."""
     return reports.genre_volume_quality(_genre_mart(spark, folder))
 
 
 def best_worst_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k movies with the lowest and the highest system prediction error."""
     return reports.best_worst_movies(_system_mart(spark, folder), k)
 
 
 def engagement_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each response type as a percentage of its strategy's three counts."""
     return reports.engagement_share(reports.engagement_breakdown(_source_mart(spark, folder)))
 
 
 def genre_quadrants(spark: SparkSession, folder: str) -> DataFrame:
+    """Genres placed against the median volume and median rating (sleeper hits)."""
     return reports.genre_quadrants(_genre_mart(spark, folder))
 
 
 def reliable_raters(spark: SparkSession, folder: str, max_mae: float = 0.5, min_movies: int = 5) -> DataFrame:
+    """Users whose own predictions are accurate over enough movies."""
     src = Inputs(spark, folder)
     return reports.reliable_raters(gold.user_belief_accuracy(src.latest()), max_mae, min_movies)
 
@@ -221,38 +232,47 @@ def reliable_raters(spark: SparkSession, folder: str, max_mae: float = 0.5, min_
 
 
 def accuracy_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """System prediction error and bias per movie and survey month."""
     return beliefs.accuracy_drift(Inputs(spark, folder).latest())
 
 
 def belief_outcome_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How well users predicted a movie before seeing it."""
     return beliefs.belief_outcome_accuracy(Inputs(spark, folder).beliefs())
 
 
 def system_vs_actual_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """System prediction error and bias per belief strategy code."""
     return beliefs.system_vs_actual_by_source(Inputs(spark, folder).latest())
 
 
 def certainty_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of users' own predictions per stated certainty."""
     return beliefs.certainty_calibration(Inputs(spark, folder).latest())
 
 
 def user_vs_system_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per survey month, whether users or the recommender predict better."""
     return beliefs.user_vs_system_accuracy(Inputs(spark, folder).latest())
 
 
 def value_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct elicited ratings, to spot values off the rating scale."""
     return beliefs.value_domain(Inputs(spark, folder).beliefs())
 
 
 def watch_date_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch-date texts the cleaning could not read, with counts."""
     return beliefs.watch_date_failures(Inputs(spark, folder).raw("beliefs"))
 
 
 def belief_timestamp_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers of one user and movie in the same second with different content."""
     return beliefs.belief_timestamp_ties(Inputs(spark, folder).beliefs())
 
 
 def system_prediction_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares correction of system predictions per strategy code."""
     return models.system_prediction_calibration(Inputs(spark, folder).latest())
 
 
@@ -260,6 +280,7 @@ def system_prediction_calibration(spark: SparkSession, folder: str) -> DataFrame
 
 
 def latest_rating_per_user_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """One current rating per user and movie."""
     return Inputs(spark, folder).latest_ratings()
 
 
@@ -271,59 +292,71 @@ def merge_movie_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-movie rating volume, level and period with the current title."""
     src = Inputs(spark, folder)
     dim = dimension.merge_movie_dimension(dimension.delivered_movies(src.raw("movies")))
     return ratings.movie_rating_summary(src.ratings(), dim)
 
 
 def top_movies_per_genre(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k most-rated movies of each genre."""
     src = Inputs(spark, folder)
     return ratings.top_movies_per_genre(src.movies(), src.ratings(), k)
 
 
 def genre_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre rating volume and level per calendar year."""
     src = Inputs(spark, folder)
     return ratings.genre_rating_trend(src.movies(), src.ratings())
 
 
 def rating_distribution_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of rating values per genre."""
     src = Inputs(spark, folder)
     return ratings.rating_distribution_by_genre(src.movies(), src.ratings())
 
 
 def monthly_rating_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rating volume, active users and average rating per feed."""
     return ratings.monthly_rating_volume(Inputs(spark, folder).ratings())
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per user across ratings, answers and recommendations."""
     src = Inputs(spark, folder)
     return ratings.user_activity_summary(src.ratings(), src.beliefs(), src.recommendations())
 
 
 def approx_monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct active users per month (sketch)."""
     src = Inputs(spark, folder)
     return ratings.approx_monthly_active_users(src.ratings(), src.beliefs(), src.recommendations())
 
 
 def approx_genre_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre volume with sketched distinct users and movies."""
     src = Inputs(spark, folder)
     return ratings.approx_genre_distinct_users(src.movies(), src.ratings())
 
 
 def approx_rating_quantiles_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating quartiles per genre."""
     src = Inputs(spark, folder)
     return ratings.approx_rating_quantiles_by_genre(src.movies(), src.ratings())
 
 
 def approx_top_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most-rated movies with their counts."""
     return ratings.approx_top_rated_movies(Inputs(spark, folder).ratings())
 
 
 def rating_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings off the half-star scale, per feed and value."""
     return ratings.rating_out_of_range(Inputs(spark, folder).ratings())
 
 
 def elicitation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Offered movies that got any answer, per month and strategy."""
     src = Inputs(spark, folder)
     return ratings.elicitation_coverage(src.elicitation(), src.beliefs())
 
@@ -350,16 +383,19 @@ def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommendation_followup(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of recommendations rated within 30 days, per month."""
     src = Inputs(spark, folder)
     return recommendations.recommendation_followup(src.recommendations(), src.ratings())
 
 
 def recommendation_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Error and bias of recommendation scores against the next rating."""
     src = Inputs(spark, folder)
     return recommendations.recommendation_error(src.recommendations(), src.ratings())
 
 
 def recommendation_novelty(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, recommendations of movies already rated."""
     src = Inputs(spark, folder)
     return recommendations.recommendation_novelty(src.recommendations(), src.ratings())
 
@@ -377,10 +413,12 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str, table: str = "clean_ratings", column: str = "rated_at") -> DataFrame:
+    """Rows of a built table violating a not-NULL rule."""
     return quality.check_not_null(_built_tables(Inputs(spark, folder))[table], column)
 
 
 def check_unique(spark: SparkSession, folder: str, table: str = "system_vs_actual", column: str = "movie_id") -> DataFrame:
+    """Values of a key column found in two or more rows."""
     return quality.check_unique(_built_tables(Inputs(spark, folder))[table], column)
 
 
@@ -391,6 +429,7 @@ def check_accepted_values(
     column: str = "source_label",
     values: tuple[str, ...] | None = None,
 ) -> DataFrame:
+    """Values of a column outside its accepted list."""
     if values is None:
         values = next(r.values for r in quality.DECLARED_RULES if r.table == table and r.column == column and r.values)
     return quality.check_accepted_values(_built_tables(Inputs(spark, folder))[table], column, values)
@@ -403,15 +442,18 @@ def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rescued_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct malformed-line payloads per feed."""
     return audits.rescued_records(Inputs(spark, folder).raw_all())
 
 
 def row_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of both raw rating feeds and the cleaned union."""
     src = Inputs(spark, folder)
     return audits.row_count_reconciliation(src.raw("rating_history"), src.raw("additional_ratings"), src.ratings())
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows naming a movie missing from the catalogue, per table."""
     src = Inputs(spark, folder)
     return audits.orphan_references(
         src.movies(),
@@ -425,14 +467,17 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated lines per feed, within files and across re-deliveries."""
     return audits.duplicate_lines_report(Inputs(spark, folder).raw_all())
 
 
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file, rows whose event is well before the file landed."""
     src = Inputs(spark, folder)
     feeds = ["rating_history", "additional_ratings", "beliefs", "recommendations"]
     return audits.late_rows_report({feed: src.raw(feed) for feed in feeds})
 
 
 def elicitation_set_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies offered under several strategies in the same month."""
     return audits.elicitation_set_conflicts(Inputs(spark, folder).elicitation())

@@ -190,7 +190,8 @@ def stream_rating_counts_with_watermark(
 
     Bronze files are read a few per micro-batch in arrival order, so the watermark
     advances with the data and rows arriving more than ``delay`` behind the
-    newest rating seen are dropped; closed windows are appended.
+    newest rating seen are dropped (Spark applies the cut-off of the previous
+    micro-batch); windows are appended once the watermark closes them.
     """
     ratings = rating_stream(spark, history_dir, additional_dir, max_files=files_per_batch).where(
         F.col("rated_at").isNotNull()

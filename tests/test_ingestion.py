@@ -153,3 +153,41 @@ def test_streams_equal_batch_results(spark, landing, scratch):
     latest = streams.stream_latest_beliefs(spark, beliefs_dir, f"{scratch}/latest", f"{scratch}/cp2")
     batch = silver.latest_beliefs(silver.clean_beliefs(read_bronze_dir(spark, "beliefs", beliefs_dir)))
     assert sorted(map(repr, latest.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_watermark_drops_late_rows_and_keeps_open_windows_back(spark, scratch):
+    day = 1700006400  # a UTC midnight
+    land = f"{scratch}/landing"
+    write_csv(land + "/h", "h1.csv", HEADERS["rating_history"], [f"1,1,4.0,{day + 60}", f"2,1,3.0,{day + 120}"], day + 86400)
+    write_csv(land + "/h", "h2.csv", HEADERS["rating_history"], [f"3,1,4.0,{day + 100 * 86400}"], day + 101 * 86400)
+    # Spark drops late rows against the watermark of the previous batch, so
+    # the late row comes one file later.
+    write_csv(land + "/h", "h3.csv", HEADERS["rating_history"],
+              [f"4,1,4.0,{day - 40 * 86400}", f"5,1,2.0,{day + 101 * 86400}"], day + 102 * 86400)
+    write_csv(land + "/a", "a1.csv", HEADERS["additional_ratings"], [], day + 86400)
+    lake = f"{scratch}/lake"
+    ingest_feed(spark, "rating_history", land + "/h", bronze_dir(lake, "rating_history"), f"{lake}/cp/h",
+                max_files_per_trigger=1)
+    ingest_feed(spark, "additional_ratings", land + "/a", bronze_dir(lake, "additional_ratings"), f"{lake}/cp/a")
+    out = streams.stream_rating_counts_with_watermark(
+        spark, bronze_dir(lake, "rating_history"), bronze_dir(lake, "additional_ratings"),
+        f"{scratch}/out", f"{scratch}/cp", files_per_batch=1,
+    )
+    got = [(int(r["window_start"].timestamp()), r["n_ratings"]) for r in out.collect()]
+    # The day of file 1 closed once file 2 moved the watermark past it; the
+    # 40-day-late row fell behind the watermark; the newest day stays open.
+    assert got == [(day, 2)]
+
+
+def test_stream_static_genre_totals_equal_batch(spark, landing, scratch):
+    lake = f"{scratch}/lake"
+    ingest_all_feeds(spark, landing, lake)
+    history, additional = bronze_dir(lake, "rating_history"), bronze_dir(lake, "additional_ratings")
+    movies = silver.clean_movies(read_bronze_dir(spark, "movies", bronze_dir(lake, "movies")))
+    got = streams.stream_genre_rating_totals(spark, movies, history, additional, f"{scratch}/g", f"{scratch}/cp")
+    ratings = silver.clean_ratings(read_bronze_dir(spark, "rating_history", history),
+                                   read_bronze_dir(spark, "additional_ratings", additional))
+    from cinemetric.plans.gold import genre_join
+    expected = genre_join(movies, ratings).groupBy("genre").agg(
+        F.count(F.lit(1)), F.count(F.when(F.col("rating") >= 4.0, 1)), F.sum("rating"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))

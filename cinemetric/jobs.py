@@ -256,6 +256,18 @@ def user_vs_system_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return beliefs.user_vs_system_accuracy(Inputs(spark, folder).latest())
 
 
+def system_error_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommender prediction error and bias per genre of the rated movie."""
+    src = Inputs(spark, folder)
+    return beliefs.system_error_by_genre(src.latest(), src.movies())
+
+
+def strategy_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Response mix, certainty and accuracy per survey month and strategy."""
+    src = Inputs(spark, folder)
+    return gold.elicitation_source_summary(src.elicitation(), src.latest(), by=("month_idx",))
+
+
 def value_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct elicited ratings, to spot values off the rating scale."""
     return beliefs.value_domain(Inputs(spark, folder).beliefs())

@@ -93,6 +93,24 @@ def user_vs_system_accuracy(latest: DataFrame) -> DataFrame:
     )
 
 
+def system_error_by_genre(latest: DataFrame, movies: DataFrame) -> DataFrame:
+    """Recommender error and bias per genre of the rated movie.
+
+    Seen latest answers with both ratings join the movie-genre rows that
+    have a genre (a movie counts once per genre row, as in the genre mart).
+    """
+    d = F.col("d")
+    n = F.count(F.lit(1))
+    genres = movies.where(F.col("genre").isNotNull()).select("movie_id", "genre")
+    return system_error_rows(latest).join(genres, "movie_id").groupBy("genre").agg(
+        n.alias("record_count"),
+        F.count_distinct("movie_id").alias("distinct_movies"),
+        C.r(F.avg(F.abs(d)), 4).alias("mae"),
+        C.r(F.avg(d), 4).alias("mean_bias"),
+        C.pct(count_if(F.abs(d) <= 0.5), n).alias("pct_good"),
+    )
+
+
 def value_domain(df: DataFrame, column: str = "user_elicit_rating") -> DataFrame:
     """Distinct values of ``column`` (by default the elicited rating), NULL and NaN once each."""
     return df.select(column).distinct()
@@ -201,3 +219,10 @@ SELECT user_id, count(*) AS rated_movies_count, {_r('avg(e)', 4)} AS mean_absolu
        {_r('avg(certainty)', 4)} AS avg_certainty, {_r(_PCT.format('e <= 0.5'), 2)} AS pct_accurate_predictions
 FROM outcome_rows GROUP BY user_id
 """
+SYSTEM_ERROR_BY_GENRE_SQL = GOLD_CTES_SQL + f"""
+SELECT m.genre, count(*) AS record_count, count(DISTINCT s.movie_id) AS distinct_movies,
+       {_r('avg(abs(d))', 4)} AS mae, {_r('avg(d)', 4)} AS mean_bias,
+       {_r(_PCT.format('abs(d) <= 0.5'), 2)} AS pct_good
+FROM sys_rows s JOIN (SELECT movie_id, genre FROM clean_movies WHERE genre IS NOT NULL) m ON s.movie_id = m.movie_id
+GROUP BY m.genre
+"""

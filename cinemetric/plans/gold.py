@@ -155,11 +155,14 @@ def user_belief_accuracy(latest: DataFrame) -> DataFrame:
     return error_profile(user_prediction_rows(latest), "user_id")
 
 
-def elicitation_source_summary(elicitation: DataFrame, latest: DataFrame) -> DataFrame:
+def elicitation_source_summary(
+    elicitation: DataFrame, latest: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Response mix, certainty and accuracy of latest answers per strategy.
 
     Every elicitation row (repeats included) joins the latest answers of the
-    same movie and month; NULL keys never match.
+    same movie and month; NULL keys never match.  ``by`` adds grouping keys
+    in front of the strategy (``("month_idx",)`` gives one row per month).
     """
     label = F.col("is_seen_label")
     seen = label == "seen"
@@ -167,7 +170,7 @@ def elicitation_source_summary(elicitation: DataFrame, latest: DataFrame) -> Dat
     joined = elicitation.select("movie_id", "month_idx", "source_label").join(
         latest, ["movie_id", "month_idx"], "inner"
     )
-    return joined.groupBy("source_label").agg(
+    return joined.groupBy(*by, "source_label").agg(
         F.count(F.lit(1)).alias("total_belief_records"),
         F.count_distinct("movie_id").alias("distinct_movies"),
         F.count_distinct("user_id").alias("distinct_users"),
@@ -186,6 +189,19 @@ def elicitation_source_summary(elicitation: DataFrame, latest: DataFrame) -> Dat
 
 # Reference SQL (DuckDB) ------------------------------------------------------
 
+# Aggregates of the strategy summary over the joined answers (es_join below).
+SOURCE_SUMMARY_AGGREGATES_SQL = f"""count(*) AS total_belief_records, count(DISTINCT movie_id) AS distinct_movies,
+         count(DISTINCT user_id) AS distinct_users,
+         count(CASE WHEN is_seen_label = 'seen' THEN 1 END) AS seen_count,
+         count(CASE WHEN is_seen_label = 'not_seen' THEN 1 END) AS not_seen_count,
+         count(CASE WHEN is_seen_label = 'no_response' THEN 1 END) AS no_response_count,
+         {_r('avg(user_predict_rating)', 4)} AS avg_predict_rating,
+         {_r('avg(user_certainty)', 4)} AS avg_certainty,
+         {_r("avg(CASE WHEN is_seen_label = 'seen' THEN user_elicit_rating END)", 4)} AS avg_actual_rating,
+         {_r('avg(system_predict_rating)', 4)} AS avg_system_pred,
+         {_r("avg(CASE WHEN is_seen_label = 'seen' AND user_predict_rating IS NOT NULL AND user_elicit_rating IS NOT NULL THEN abs(user_predict_rating - user_elicit_rating) END)", 4)}
+           AS avg_user_prediction_mae"""
+
 GOLD_CTES_SQL = SILVER_CTES_SQL + f"""
 , genre_join AS (
   SELECT r.*, m.genre FROM clean_ratings r
@@ -235,17 +251,7 @@ GOLD_CTES_SQL = SILVER_CTES_SQL + f"""
   JOIN latest_beliefs b ON e.movie_id = b.movie_id AND e.month_idx = b.month_idx
 )
 , elicitation_source_summary AS (
-  SELECT source_label, count(*) AS total_belief_records, count(DISTINCT movie_id) AS distinct_movies,
-         count(DISTINCT user_id) AS distinct_users,
-         count(CASE WHEN is_seen_label = 'seen' THEN 1 END) AS seen_count,
-         count(CASE WHEN is_seen_label = 'not_seen' THEN 1 END) AS not_seen_count,
-         count(CASE WHEN is_seen_label = 'no_response' THEN 1 END) AS no_response_count,
-         {_r('avg(user_predict_rating)', 4)} AS avg_predict_rating,
-         {_r('avg(user_certainty)', 4)} AS avg_certainty,
-         {_r("avg(CASE WHEN is_seen_label = 'seen' THEN user_elicit_rating END)", 4)} AS avg_actual_rating,
-         {_r('avg(system_predict_rating)', 4)} AS avg_system_pred,
-         {_r("avg(CASE WHEN is_seen_label = 'seen' AND user_predict_rating IS NOT NULL AND user_elicit_rating IS NOT NULL THEN abs(user_predict_rating - user_elicit_rating) END)", 4)}
-           AS avg_user_prediction_mae
+  SELECT source_label, {SOURCE_SUMMARY_AGGREGATES_SQL}
   FROM es_join GROUP BY source_label
 )
 """

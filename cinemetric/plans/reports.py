@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions import columns as C
-from cinemetric.plans.gold import GOLD_CTES_SQL
+from cinemetric.plans.gold import GOLD_CTES_SQL, SOURCE_SUMMARY_AGGREGATES_SQL
 from cinemetric.plans.silver import sql_round as _r
 
 RESPONSE_TYPES = [("Seen", "seen_count"), ("Not Seen", "not_seen_count"), ("No Response", "no_response_count")]
@@ -199,3 +199,7 @@ FROM genre_ratings, medians
 RELIABLE_RATERS_SQL = GOLD_CTES_SQL + """
 SELECT * FROM user_belief_accuracy WHERE mean_absolute_error <= 0.5 AND rated_movies_count >= 5
 """
+STRATEGY_SUMMARY_BY_MONTH_SQL = GOLD_CTES_SQL + f"""
+SELECT month_idx, source_label, {SOURCE_SUMMARY_AGGREGATES_SQL}
+FROM es_join GROUP BY month_idx, source_label
+"""

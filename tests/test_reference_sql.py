@@ -37,6 +37,8 @@ CASES = [
     (jobs.certainty_calibration, beliefs.CERTAINTY_CALIBRATION_SQL),
     (jobs.user_vs_system_accuracy, beliefs.USER_VS_SYSTEM_ACCURACY_SQL),
     (jobs.value_domain, beliefs.VALUE_DOMAIN_SQL),
+    (jobs.system_error_by_genre, beliefs.SYSTEM_ERROR_BY_GENRE_SQL),
+    (jobs.strategy_summary_by_month, reports.STRATEGY_SUMMARY_BY_MONTH_SQL),
     (jobs.watch_date_failures, beliefs.WATCH_DATE_FAILURES_SQL),
     (jobs.belief_timestamp_ties, beliefs.BELIEF_TIMESTAMP_TIES_SQL),
     (jobs.latest_rating_per_user_movie, ratings.LATEST_RATING_PER_USER_MOVIE_SQL),

@@ -25,6 +25,20 @@ from cinemetric.operators.relational import count_if
 from cinemetric.plans.silver import SILVER_CTES_SQL
 from cinemetric.plans.silver import sql_round as _r
 
+SOURCE_SUMMARY_COLUMNS = [
+    "total_belief_records",
+    "distinct_movies",
+    "distinct_users",
+    "seen_count",
+    "not_seen_count",
+    "no_response_count",
+    "avg_predict_rating",
+    "avg_certainty",
+    "avg_actual_rating",
+    "avg_system_pred",
+    "avg_user_prediction_mae",
+]
+
 GENRE_COLUMNS = [
     "genre",
     "total_ratings",
@@ -167,12 +181,11 @@ def elicitation_source_summary(
     label = F.col("is_seen_label")
     seen = label == "seen"
     both = seen & F.col("user_predict_rating").isNotNull() & F.col("user_elicit_rating").isNotNull()
-    joined = elicitation.select("movie_id", "month_idx", "source_label").join(
-        latest, ["movie_id", "month_idx"], "inner"
-    )
-    return joined.groupBy(*by, "source_label").agg(
+    offered = elicitation.select("movie_id", "month_idx", "source_label")
+    joined = offered.join(latest, ["movie_id", "month_idx"], "inner")
+    keys = [*by, "source_label"]
+    stats = joined.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_belief_records"),
-        F.count_distinct("movie_id").alias("distinct_movies"),
         F.count_distinct("user_id").alias("distinct_users"),
         count_if(seen).alias("seen_count"),
         count_if(label == "not_seen").alias("not_seen_count"),
@@ -185,6 +198,16 @@ def elicitation_source_summary(
             F.avg(F.when(both, F.abs(F.col("user_predict_rating") - F.col("user_elicit_rating")))), 4
         ).alias("avg_user_prediction_mae"),
     )
+    # A second exact distinct count in the grouping above would make Spark
+    # triple the joined rows; answered movies come from the offered rows that
+    # have any latest answer, a semi-join against distinct (movie, month) keys.
+    answered = latest.select("movie_id", "month_idx").distinct()
+    movies = (
+        offered.join(answered, ["movie_id", "month_idx"], "left_semi")
+        .groupBy(*keys)
+        .agg(F.count_distinct("movie_id").alias("distinct_movies"))
+    )
+    return stats.join(movies, keys, "inner").select(*keys, *SOURCE_SUMMARY_COLUMNS)
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------

@@ -55,3 +55,11 @@ def test_top_movies_limits_each_genre_before_the_shuffle(spark, folder):
 def test_genre_grouping_is_partial_then_final(spark, folder):
     text = formatted(jobs._genre_mart(spark, folder))
     assert "partial_count" in text
+
+
+@pytest.mark.parametrize(
+    "job", [jobs._genre_mart, jobs._source_mart, jobs.movie_rating_summary, jobs.genre_rating_trend],
+    ids=lambda j: j.__name__,
+)
+def test_groupings_do_not_triple_rows(spark, folder, job):
+    assert "Expand" not in formatted(job(spark, folder))

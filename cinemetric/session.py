@@ -60,8 +60,11 @@ def shared_dir(spark: SparkSession) -> str:
 def lake_root(spark: SparkSession, source_folder: str) -> str:
     """Stable folder for the layers built from one input folder.
 
-    Rebuilding from the same input overwrites the same tables, so reruns are
-    idempotent rather than piling up copies.
+    It lives under the configured ``spark.checkpoint.dir`` itself (Spark adds
+    a per-application folder below it for checkpoints), so rebuilding from
+    the same input, in this or a later session, overwrites the same tables
+    instead of piling up copies.
     """
     tag = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/lake-{tag}"
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/cinemetric-lake-{tag}"

@@ -65,19 +65,17 @@ def bias_baseline_model(
     never gathered into one task.
     """
     spark = training.sparkSession
-    stats = training.agg(
-        F.avg("rating").alias("mu"),
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("movie_id").alias("movies"),
-    ).first()
+    stats = training.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n")).first()
     mu, total = stats["mu"], stats["n"]
     resid = _cut(training.select("user_id", "movie_id", (F.col("rating") - F.lit(mu).cast("double")).alias("_r")))
     resid = resid.persist()
-    users = resid.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("bias", F.lit(0.0))
+    users = _cut(resid.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("bias", F.lit(0.0)))
+    # Row counts of the two bias tables decide whether they may be broadcast.
+    n_users = users.count()
+    n_movies = resid.select("movie_id").distinct().count()
     movies = None
     for step in range(iterations):
-        bu = _side(users.select("user_id", F.col("bias").alias("_bu")), stats["users"])
+        bu = _side(users.select("user_id", F.col("bias").alias("_bu")), n_users)
         movies = (
             resid.join(bu, "user_id")
             .groupBy("movie_id")
@@ -86,7 +84,7 @@ def bias_baseline_model(
                 F.count(F.lit(1)).alias("n"),
             )
         )
-        bi = _side(movies.select("movie_id", F.col("bias").alias("_bi")), stats["movies"])
+        bi = _side(movies.select("movie_id", F.col("bias").alias("_bi")), n_movies)
         users = (
             resid.join(bi, "movie_id")
             .groupBy("user_id")

@@ -4,8 +4,9 @@
   regularised means.  Each half-step is a join of the ratings with the other
   side's biases and a grouping; the biases are one row per movie or user,
   so the planner may broadcast them when small and otherwise shuffle-joins.
-  Lineage is cut every couple of iterations with a reliable checkpoint, so
-  a lost executor recomputes a bounded stretch, not the whole fit.
+  Lineage is cut after every iteration with a reliable checkpoint (short
+  plans are also the fastest here), so a lost executor recomputes at most
+  one iteration, not the whole fit.
 * ``system_prediction_calibration`` is an ordinary least-squares line per
   strategy code from five sums (closed form, one aggregation).
 """
@@ -24,8 +25,8 @@ MOVIE_SHRINKAGE = 25.0
 USER_SHRINKAGE = 10.0
 ITERATIONS = 10
 RATING_RANGE = (0.5, 5.0)
-# Iterations between lineage cuts of the bias tables.
-CUT_EVERY = 2
+# Iterations between lineage cuts of the bias tables (1 measured fastest).
+CUT_EVERY = 1
 
 
 def _cut(df: DataFrame) -> DataFrame:

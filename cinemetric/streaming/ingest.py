@@ -94,18 +94,18 @@ def read_landing(
     )
 
 
-def _committed_batches(spark: SparkSession, bronze_dir: str) -> int:
-    """Number of the next micro-batch, from the partitions already written."""
+def _next_batch(spark: SparkSession, checkpoint_dir: str) -> int:
+    """Id of the next micro-batch, from the query's commit log in its checkpoint.
+
+    A batch whose rows were written but not committed (a stop in between)
+    is run again under the same id, so it counts as not yet added.
+    """
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(bronze_dir)
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir}/commits")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return 0
-    ids = [
-        int(status.getPath().getName().split("=", 1)[1])
-        for status in fs.listStatus(path)
-        if status.getPath().getName().startswith(f"{BATCH_COL}=")
-    ]
+    ids = [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
     return max(ids) + 1 if ids else 0
 
 
@@ -119,7 +119,7 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
 ):
     """Start the ingestion stream of one feed; returns (query, first batch id)."""
-    start = _committed_batches(spark, bronze_dir)
+    start = _next_batch(spark, checkpoint_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{bronze_dir}/{BATCH_COL}={batch_id}")
@@ -135,14 +135,13 @@ def start_ingest(
     return query, start
 
 
-def finish_ingest(spark: SparkSession, feed: str, query, start: int, bronze_dir: str) -> IngestRun:
-    """Wait for a started ingestion stream; report the batches it added."""
+def finish_ingest(spark: SparkSession, feed: str, query, start: int, checkpoint_dir: str) -> IngestRun:
+    """Wait for a started ingestion stream; report the batches it committed."""
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"ingestion of {feed} failed: {exc}")
-    end = _committed_batches(spark, bronze_dir)
-    return IngestRun(feed, start, end - 1)
+    return IngestRun(feed, start, _next_batch(spark, checkpoint_dir) - 1)
 
 
 def ingest_feed(
@@ -156,7 +155,7 @@ def ingest_feed(
 ) -> IngestRun:
     """Append the landing files not yet consumed to the feed's bronze table."""
     query, start = start_ingest(spark, feed, landing_dir, bronze_dir, checkpoint_dir, header, max_files_per_trigger)
-    return finish_ingest(spark, feed, query, start, bronze_dir)
+    return finish_ingest(spark, feed, query, start, checkpoint_dir)
 
 
 def read_bronze_stream(spark: SparkSession, feed: str, bronze_dir: str, max_files: int | None = None) -> DataFrame:

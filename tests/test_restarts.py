@@ -41,7 +41,9 @@ def test_ingestion_resumes_after_a_failed_batch(spark, scratch):
     )
     with pytest.raises(Exception):
         query.awaitTermination()
-    ingest_feed(spark, "rating_history", landing, bronze_dir, checkpoint, max_files_per_trigger=1)
+    run = ingest_feed(spark, "rating_history", landing, bronze_dir, checkpoint, max_files_per_trigger=1)
+    # Batch 1 was written but never committed: the resumed run redoes it.
+    assert (run.first_batch, run.last_batch) == (1, 3)
     stored = read_bronze_dir(spark, "rating_history", bronze_dir)
     assert stored.count() == 20
     assert stored.select("userId", "movieId").distinct().count() == 20

@@ -22,6 +22,9 @@ from cinemetric.session import prepare_session
 from cinemetric.sources.feeds import FEED_SCHEMAS, HEADER_ALIASES, RESCUE_COL, bronze_schema
 
 BATCH_COL = "batch"
+# Files per micro-batch: a large landing backlog is consumed in bounded
+# batches (each committed on its own) rather than one huge batch.
+FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -116,7 +119,7 @@ def start_ingest(
     bronze_dir: str,
     checkpoint_dir: str,
     header: list[str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ):
     """Start the ingestion stream of one feed; returns (query, first batch id)."""
     start = _next_batch(spark, checkpoint_dir)
@@ -151,7 +154,7 @@ def ingest_feed(
     bronze_dir: str,
     checkpoint_dir: str,
     header: list[str] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> IngestRun:
     """Append the landing files not yet consumed to the feed's bronze table."""
     query, start = start_ingest(spark, feed, landing_dir, bronze_dir, checkpoint_dir, header, max_files_per_trigger)

@@ -161,7 +161,9 @@ def ingest_feed(
     return finish_ingest(spark, feed, query, start, checkpoint_dir)
 
 
-def read_bronze_stream(spark: SparkSession, feed: str, bronze_dir: str, max_files: int | None = None) -> DataFrame:
+def read_bronze_stream(
+    spark: SparkSession, feed: str, bronze_dir: str, max_files: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """The stored bronze table of a feed as a stream of its micro-batch files."""
     schema = T.StructType([*bronze_schema(feed).fields, T.StructField(BATCH_COL, T.IntegerType(), True)])
     reader = spark.readStream.schema(schema)

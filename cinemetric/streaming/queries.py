@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cinemetric.operators.relational import count_if, latest_per_key
 from cinemetric.plans import silver
 from cinemetric.plans.gold import GOLD_CTES_SQL, genre_join
-from cinemetric.streaming.ingest import read_bronze_stream
+from cinemetric.streaming.ingest import FILES_PER_BATCH, read_bronze_stream
 
 BATCH_COL = "batch"
 
@@ -44,7 +44,9 @@ def _replace(out: str):
     return write
 
 
-def rating_stream(spark: SparkSession, history_dir: str, additional_dir: str, max_files: int | None = None) -> DataFrame:
+def rating_stream(
+    spark: SparkSession, history_dir: str, additional_dir: str, max_files: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """Cleaned ratings of both feeds as one stream."""
     history = read_bronze_stream(spark, "rating_history", history_dir, max_files)
     additional = read_bronze_stream(spark, "additional_ratings", additional_dir, max_files)

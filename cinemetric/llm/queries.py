@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm import bpe, linededup, nearest, packing, quality, rules, toxicity, warc
+from cinemetric.llm import bpe, linededup, nearcopies, nearest, packing, quality, repeats, rules, toxicity, warc
 from cinemetric.llm.labelled import fold, labelled_sample
 from cinemetric.llm.store import read
 
@@ -77,3 +77,14 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents", "doc_id", "text")
     labels = read(spark, folder, "labels", "doc_id", "quality")
     return rules.assess(docs, labelled_sample(docs, labels, "quality").filter("label = 1"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word shingles."""
+    return nearcopies.near_copy_groups(read(spark, folder, "documents", "doc_id", "text"), size=4, percent=85)
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without passages of 200 bytes that occur elsewhere: sizes and digest of the bytes kept."""
+    cut = repeats.remove_repeats(read(spark, folder, "documents", "doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))

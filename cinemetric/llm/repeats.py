@@ -135,8 +135,8 @@ def settle(texts: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, marks in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["open"].to_pylist(), strict=True):
-                hashes = Hashes(text.encode())
-                for m in marks:
+                hashes = Hashes(text.encode()) if marks else None
+                for m in marks or ():
                     at = np.arange(m["start"], m["start"] + m["count"])
                     found = hashes.of(at, LENGTH)
                     lane = (found % np.uint64(m["lanes"])).astype(np.int64)
@@ -163,7 +163,7 @@ def settle(texts: DataFrame) -> DataFrame:
         first = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (at[1:] != at[:-1] + 1)]))
         yield pa.RecordBatch.from_arrays(list(map(pa.array, [ids[first], at[first], np.diff(first, append=len(at)).astype(np.int32)])), ["doc_id", "start", "count"])
 
-    packed = texts.filter("open is not null").mapInArrow(hashed, "token long, lane int, doc_id long, places binary, hashes binary")
+    packed = texts.mapInArrow(hashed, "token long, lane int, doc_id long, places binary, hashes binary")
     return packed.repartition("token", "lane").mapInArrow(repeated, "doc_id long, start int, count int")
 
 

@@ -57,7 +57,7 @@ def counter(found: np.ndarray) -> np.ndarray:
 def summaries(docs: DataFrame, size: int) -> DataFrame:
     """One row per document (doc_id, n, h1, h2) and, with a null doc_id, packed shingle counts per task."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint8)
         for batch in batches:
             rows = []
@@ -122,12 +122,11 @@ def prefixes(docs: DataFrame, size: int, percent: int, counts) -> DataFrame:
                 tokens.append(found[first][often[first] > 1].view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))], ["doc_id", "shingles", "prefix"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary, prefix array<long>")
+    return docs.select("doc_id", "text").filter("doc_id is not null").mapInArrow(run, "doc_id long, shingles binary, prefix array<long>")
 
 
 def forest(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links (index, index of the root) that connect all similar sets; only sets of different sides are compared,
-    unless all are of side 0."""
+    """Links (index, index of the root) that connect all similar sets; where there are two sides, only across them."""
     sizes = np.array([len(s) for s in sets])
     values, ids, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(values), np.int64)
@@ -176,13 +175,14 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     Documents link when their sets of ``size``-word shingles share at least
     ``percent`` percent of their union.  ``component_id`` is the smallest doc_id
     reachable by links.  Texts without words, null ones included, link with
-    nothing; rows that repeat a doc_id belong to one document's group each.
+    nothing, and rows without a doc_id have no group.  Of rows that repeat a
+    doc_id with other texts, one stands for all.
     """
     found = stored(summaries(docs, size), "shingle-summaries")
     counts = docs.sparkSession.sparkContext.broadcast(corpus_counts(found))
-    all_ = found.filter("doc_id is not null").select("doc_id", "n", "h1", "h2")
+    all_ = found.filter("part is null").select("doc_id", "n", "h1", "h2")
     same = stored(all_.filter("n > 0").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1"), "equal-sets")
-    stands_for = stored(all_.join(same, ["n", "h1", "h2"]).select("doc_id", "first").filter("doc_id > first").distinct(), "copies")
+    stands_for = stored(all_.join(same, ["n", "h1", "h2"]).select("doc_id", "first").filter("doc_id > first").groupBy("doc_id").agg(F.min("first").alias("first")), "copies")
 
     kept = stored(prefixes(docs, size, percent, counts), "prefixes").join(stands_for.select("doc_id"), "doc_id", "left_anti")
     tokens = kept.select("doc_id", F.explode("prefix").alias("token"))

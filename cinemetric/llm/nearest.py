@@ -78,11 +78,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     """The k highest inner products of each query with other vectors: query_id, rank, vec_id, score.
 
     Both tables have vec_id and ``v`` (array of long); inner products must fit
-    into 64 bits.  Null vectors and ones with null components take no part, and
+    into 64 bits.  Null ids, null vectors and ones with null components take no part, and
     vectors are compared with queries of their own length only.  Equal scores
     rank by vec_id; a vector never finds its own vec_id.
     """
-    good = lambda d: d.select("vec_id", "v").filter("v is not null and not exists(v, x -> x is null)").withColumn("dim", F.size("v"))
+    good = lambda d: d.select("vec_id", "v").filter("vec_id is not null and v is not null and not exists(v, x -> x is null)").withColumn("dim", F.size("v"))
     all_ = stored(good(vectors), "vectors")
     shards = max(1, -(-all_.count() // SHARD))
     deal = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")

@@ -175,10 +175,10 @@ def remove_repeats(docs: DataFrame, lane_size: int = 2_000) -> DataFrame:
     spans, an array of the (start, end) removed, maximal and in order; then the
     other columns of ``docs``, but for any of those names.  Strings are judged
     on the input, may overlap themselves and never cross documents.  A null
-    text is empty.
+    text is empty; a row without a doc_id stays whole and is not compared.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_bytes", "n_removed", "spans")]
-    marks = stored(compare_neighbours(suffixes(docs.select("doc_id", "text"))), "suffixes")
+    marks = stored(compare_neighbours(suffixes(docs.filter("doc_id is not null"))), "suffixes")
     docs = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("_others"))
     lanes = marks.filter("open").groupBy("token").agg(F.ceil(F.count("*") / lane_size).cast("int").alias("lanes")).filter("lanes > 1")
     open_ = (

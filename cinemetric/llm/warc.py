@@ -79,11 +79,11 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 100) -> st
     """Write pages (page_id, url, html) as gzipped WARC files into ``folder``, which must not exist.
 
     Of pages with equal payloads of at least ``least_shared`` bytes, the one
-    with the smallest page_id is stored, the others become revisit records.  A
-    null html is an empty payload, a null url ``about:blank``.  Page ids must be
-    unique.  Other columns are ignored.
+    with the smallest page_id is stored, the others become revisit records.  A null
+    html is an empty payload, a null url ``about:blank``.  Page ids must be
+    unique; pages without one are left out.  Other columns are ignored.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    pages = pages.filter("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     digests = pages.filter(F.octet_length("html") >= least_shared).select("page_id", F.unhex(F.sha2("html", 256)).alias("digest"))
     shared = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
     revisits = digests.join(shared, "digest").filter("page_id > refers_to").select("page_id", "refers_to")
@@ -200,7 +200,7 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     records = reassemble(read_records(spark, write_archives(pages, new_folder(spark, "archives"))))
-    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     found = stored(
         records.select(
             number("record_id").alias("page_id"),

@@ -1,7 +1,7 @@
 """Groups of documents whose word shingles have a high Jaccard similarity.
 
-The join is exact.  Shingles are ordered from rare to common by a count over
-the whole corpus.  Two similar documents share a shingle in the short prefix
+The join is exact.  Shingles are ordered from rare to common by a coarse count
+over the whole corpus.  Two similar documents share a shingle in the short prefix
 that their size and the threshold leave, so documents are first gathered by
 shared prefix shingles; most share none and are done.  Within a gathering, a
 document whose prefix meets many others gets a longer one and must then share
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from cinemetric.llm.components import connected_components
 from cinemetric.llm.store import stored
 
-COUNTERS = 1 << 25
-PART = 1 << 18
+COUNTERS = 1 << 27  # of two bits each, which tell shingles of one document from shared ones
+PART = 1 << 18  # bytes
 BLOCK = 200_000  # shingles
 LEVELS = (1, 2, 4, 8)
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
@@ -50,26 +50,48 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def counter(found: np.ndarray) -> np.ndarray:
-    return (found & np.uint64(COUNTERS - 1)).astype(np.int64)
+class Counters:
+    """Two-bit counters by hash that stop at 3, four to a byte."""
+
+    def __init__(self, packed: np.ndarray):
+        self.packed = packed
+
+    def of(self, found: np.ndarray) -> np.ndarray:
+        at = (found & np.uint64(COUNTERS - 1)).astype(np.int64)
+        return self.packed[at >> 2] >> (2 * (at & 3)).astype(np.uint8) & 3
+
+    def add(self, found: np.ndarray) -> None:
+        at, often = np.unique((found & np.uint64(COUNTERS - 1)).astype(np.int64), return_counts=True)
+        for place in range(4):  # the counters of one place lie in different bytes
+            own = (at & 3) == place
+            more = Counters.joined(self.packed[at[own] >> 2], (np.minimum(often[own], 3) << 2 * place).astype(np.uint8))
+            self.packed[at[own] >> 2] = more
+
+    @staticmethod
+    def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The sums of packed counters."""
+        total = np.zeros_like(a)
+        for shift in (0, 2, 4, 6):
+            total |= np.minimum((a >> shift & 3) + (b >> shift & 3), 3).astype(np.uint8) << shift
+        return total
 
 
 def summaries(docs: DataFrame, size: int) -> DataFrame:
     """One row per document (doc_id, n, h1, h2) and, with a null doc_id, packed shingle counts per task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint8)
+        counts = Counters(np.zeros(COUNTERS // 4, np.uint8))
         for batch in batches:
-            rows = []
+            rows, sets = [], [np.empty(0, np.uint64)]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 found = shingles(text, size)
-                at = counter(found)
-                counts[at] += counts[at] < 255
+                sets.append(found)
                 a, b = (found.sum(), mixed(found).sum()) if len(found) else (0, 0)
                 rows.append((doc_id, len(found), int(np.uint64(a).astype(np.int64)), int(np.uint64(b).astype(np.int64)), None, None))
+            counts.add(np.concatenate(sets))
             yield table(rows)
         pack = zstandard.ZstdCompressor(1).compress
-        parts = [(i, counts[i * PART : (i + 1) * PART]) for i in range(COUNTERS // PART)]
+        parts = [(i, counts.packed[i * PART : (i + 1) * PART]) for i in range(COUNTERS // 4 // PART)]
         yield table([(None, None, None, None, i, pack(part.tobytes())) for i, part in parts if part.any()])
 
     schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("part", pa.int32()), ("counts", pa.binary())])
@@ -78,7 +100,7 @@ def summaries(docs: DataFrame, size: int) -> DataFrame:
 
 
 def corpus_counts(found: DataFrame) -> bytes:
-    """How often each counter was hit over all documents, up to 255: ``COUNTERS`` bytes, whatever the corpus."""
+    """The packed counters over all documents, of one size whatever the corpus."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -86,11 +108,11 @@ def corpus_counts(found: DataFrame) -> bytes:
         for batch in batches:
             for part, counts in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
                 more = np.frombuffer(unpack(counts.as_py()), np.uint8)
-                sums[part] = np.minimum(sums[part].astype(np.uint16) + more, 255).astype(np.uint8) if part in sums else more
+                sums[part] = Counters.joined(sums[part], more) if part in sums else more
         packed = [zstandard.compress(x.tobytes(), 1) for x in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
 
-    total = np.zeros(COUNTERS, np.uint8)
+    total = np.zeros(COUNTERS // 4, np.uint8)
     for row in found.filter("part is not null").select("part", "counts").repartition(16, "part").mapInArrow(add, "part int, counts binary").toLocalIterator():
         total[row.part * PART : (row.part + 1) * PART] = np.frombuffer(zstandard.decompress(bytes(row.counts)), np.uint8)
     return total.tobytes()
@@ -105,14 +127,14 @@ def prefixes(docs: DataFrame, size: int, percent: int, counts) -> DataFrame:
     """doc_id, shingles (binary) and prefix (array of long) of documents whose prefix others may share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.frombuffer(counts.value, np.uint8)
+        common = Counters(np.frombuffer(counts.value, np.uint8))
         for batch in batches:
             ids, sets, tokens = [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 found = shingles(text, size)
                 if not len(found):
                     continue
-                often = common[counter(found)]
+                often = common.of(found)
                 length = len(found) - least_overlap(len(found), percent) + 1
                 if np.count_nonzero(often < 2) >= length:
                     continue  # nobody else has any shingle of the prefix

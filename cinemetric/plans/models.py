@@ -115,9 +115,6 @@ def rating_prediction_model(training: DataFrame, latest: DataFrame) -> DataFrame
     """
     model = bias_baseline_model(training)
     targets = seen_with(latest, "user_elicit_rating").select("user_id", "movie_id", "user_elicit_rating")
-    known_users = training.select("user_id").distinct()
-    known_movies = training.select("movie_id").distinct()
-    targets = targets.join(known_users, "user_id", "left_semi").join(known_movies, "movie_id", "left_semi")
     mu = model.where(F.col("entity") == "global").select("bias").first()["bias"]
     movie = model.where(F.col("entity") == "movie").select(F.col("id").alias("movie_id"), F.col("bias").alias("_bi"))
     user = model.where(F.col("entity") == "user").select(F.col("id").alias("user_id"), F.col("bias").alias("_bu"))

@@ -24,6 +24,9 @@ from cinemetric.sources.feeds import FEED_SCHEMAS, HEADER_ALIASES, RESCUE_COL, b
 BATCH_COL = "batch"
 # Files per micro-batch: a large landing backlog is consumed in bounded
 # batches (each committed on its own) rather than one huge batch.
+# Spark's file source skips new files more than a week older than the newest
+# one it has seen; feeds deliver old files late, so no file is too old.
+ANY_AGE = "36500d"
 FILES_PER_BATCH = 1000
 
 
@@ -82,6 +85,7 @@ def read_landing(
         .option("columnNameOfCorruptRecord", RESCUE_COL)
         .option("escape", '"')
         .option("latestFirst", False)
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -166,7 +170,7 @@ def read_bronze_stream(
 ) -> DataFrame:
     """The stored bronze table of a feed as a stream of its micro-batch files."""
     schema = T.StructType([*bronze_schema(feed).fields, T.StructField(BATCH_COL, T.IntegerType(), True)])
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(bronze_dir).select(*bronze_schema(feed).fieldNames())

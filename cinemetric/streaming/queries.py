@@ -193,10 +193,12 @@ def stream_rating_counts_with_watermark(
     Bronze files are read a few per micro-batch in arrival order, so the watermark
     advances with the data and rows arriving more than ``delay`` behind the
     newest rating seen are dropped (Spark applies the cut-off of the previous
-    micro-batch); windows are appended once the watermark closes them.
+    micro-batch); windows are appended once the watermark closes them.  Times in
+    the future (milliseconds read as seconds) are no ratings' times: they are left
+    out, or the watermark would pass every real rating.
     """
     ratings = rating_stream(spark, history_dir, additional_dir, max_files=files_per_batch).where(
-        F.col("rated_at").isNotNull()
+        F.col("rated_at") <= F.current_timestamp()
     )
     counts = (
         ratings.withWatermark("rated_at", delay)

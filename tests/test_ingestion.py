@@ -87,6 +87,16 @@ def test_rerun_adds_nothing_and_new_file_adds_its_lines(spark, landing, scratch)
     assert stored.where(F.col("file_name") == "rating_history_2024-02.csv").count() == 2
 
 
+def test_new_file_far_older_than_the_newest_is_read(spark, scratch):
+    folder, newest = f"{scratch}/landing/r", 1706745600
+    args = ("rating_history", folder, f"{scratch}/bronze", f"{scratch}/cp")
+    write_csv(folder, "new.csv", HEADERS["rating_history"], ["1,1,4.0,1700000000"], newest)
+    ingest_feed(spark, *args)
+    write_csv(folder, "old.csv", HEADERS["rating_history"], ["2,1,4.0,1690000000", "3,1,4.0,1690000001"], newest - 60 * 86400)
+    ingest_feed(spark, *args)
+    assert read_bronze_dir(spark, "rating_history", f"{scratch}/bronze").count() == 3
+
+
 def test_header_out_of_order_fails(spark, scratch):
     folder = f"{scratch}/landing/elicitation_set"
     write_csv(folder, "e.csv", "month_idx,movieId,source,tstamp", ["1,1,1,1702000000"], 1704067200)
@@ -158,8 +168,8 @@ def test_streams_equal_batch_results(spark, landing, scratch):
 def test_watermark_drops_late_rows_and_keeps_open_windows_back(spark, scratch):
     day = 1700006400  # a UTC midnight
     land = f"{scratch}/landing"
-    write_csv(land + "/h", "h1.csv", HEADERS["rating_history"], [f"1,1,4.0,{day + 60}", f"2,1,3.0,{day + 120}"], day + 86400)
-    write_csv(land + "/h", "h2.csv", HEADERS["rating_history"], [f"3,1,4.0,{day + 100 * 86400}"], day + 101 * 86400)
+    write_csv(land + "/h", "h1.csv", HEADERS["rating_history"], [f"1,1,4.0,{day + 60}", f"2,1,3.0,{day + 120}", f"2,2,3.0,{day}000"], day + 86400)
+    write_csv(land + "/h", "h2.csv", HEADERS["rating_history"], [f"3,1,4.0,{day + 100 * 86400}", f"3,2,4.0,{day}000"], day + 101 * 86400)
     # Spark drops late rows against the watermark of the previous batch, so
     # the late row comes one file later.
     write_csv(land + "/h", "h3.csv", HEADERS["rating_history"],

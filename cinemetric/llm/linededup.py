@@ -79,7 +79,8 @@ def dedup_lines(docs: DataFrame, least_length: int = 20, least_docs: int = 3) ->
     goes = lambda i: F.getbit(F.coalesce(F.col("_bits")[F.floor(i / WORD).cast("int")], F.lit(0)), i % WORD) == 1
     lines = line_array("text")
     text = F.when(F.col("_bits").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(F.filter(lines, lambda _, i: ~goes(i)), "\n"))
-    return docs.join(bitmaps, F.col("doc_id") == F.col("_id"), "left").select(
+    # The texts move once at every corpus size; hashing the small bitmaps spares sorting them.
+    return docs.join(bitmaps.hint("shuffle_hash"), F.col("doc_id") == F.col("_id"), "left").select(
         *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns],
         F.size(lines).cast("long").alias("n_lines"),
         F.coalesce("_dropped", F.lit(0)).alias("n_dropped"),

@@ -14,21 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.plans import silver
+from cinemetric.session import path_exists
 from cinemetric.sources.feeds import read_bronze
 
 RUN_COL = "run"
 LOG_COLUMNS = "feed string, file_name string, load_ts timestamp, run bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def processed_files(spark: SparkSession, table: str) -> DataFrame:
     log = f"{table}/_files"
-    if _exists(spark, log):
+    if path_exists(spark, log):
         return spark.read.parquet(log)
     return spark.createDataFrame([], LOG_COLUMNS)
 
@@ -63,7 +58,7 @@ def append_new_rating_files(spark: SparkSession, history: DataFrame, additional:
 def read_incremental_ratings(spark: SparkSession, table: str) -> DataFrame:
     """The maintained rating table: rows of every logged run."""
     done = processed_files(spark, table).select(RUN_COL).distinct()
-    if not _exists(spark, table):
+    if not path_exists(spark, table):
         return silver.clean_ratings(
             spark.createDataFrame([], "userId bigint, movieId bigint, rating string, tstamp string, _rescued_data string"),
             spark.createDataFrame([], "userId bigint, movieId bigint, rating string, tstamp string, _rescued_data string"),

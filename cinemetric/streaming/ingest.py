@@ -1,13 +1,13 @@
 """Incremental ingestion of landing CSV folders into bronze tables.
 
 Each feed is a Structured Streaming query: a CSV file source with the feed's
-declared schema (header checked against it), malformed lines captured whole
+declared schema (headers checked against it), malformed lines captured whole
 in ``_rescued_data``, file lineage added from the hidden ``_metadata``
-column, and a ``foreachBatch`` sink that writes each micro-batch into its own
-``batch=<id>`` partition of the bronze table.  The checkpoint remembers which
+column, and Spark's own Parquet file sink.  The checkpoint remembers which
 files were consumed, so a rerun adds nothing and a new file adds only its own
-lines; a retried micro-batch overwrites its own partition, so a restart after
-a stop neither loses nor repeats a line.
+lines.  The sink lists the files of committed micro-batches in a log beside
+the table, and batch and streaming readers follow that log: whatever a stopped
+run left behind is never read, and a retried micro-batch counts once.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinemetric.session import prepare_session
+from cinemetric.operators.relational import union_all
+from cinemetric.session import path_exists, prepare_session
 from cinemetric.sources.feeds import FEED_SCHEMAS, HEADER_ALIASES, RESCUE_COL, bronze_schema
 
-BATCH_COL = "batch"
 # Files per micro-batch: a large landing backlog is consumed in bounded
 # batches (each committed on its own) rather than one huge batch.
 FILES_PER_BATCH = 1000
@@ -32,54 +32,55 @@ ANY_AGE = "36500d"
 
 @dataclass(frozen=True)
 class IngestRun:
-    """What one run of a feed's ingestion added to its bronze table."""
+    """The files that one run of a feed's ingestion added to its bronze table."""
 
     feed: str
-    first_batch: int
-    last_batch: int  # first_batch - 1 when the run added nothing
+    files: tuple[str, ...]
 
 
-def landing_schema(feed: str, header: list[str] | None = None) -> T.StructType:
-    """Declared CSV schema of ``feed`` plus the rescue column.
+def landing_schema(feed: str) -> T.StructType:
+    """Declared CSV schema of ``feed`` plus the rescue column."""
+    return T.StructType([*FEED_SCHEMAS[feed].fields, T.StructField(RESCUE_COL, T.StringType(), True)])
 
-    ``header`` renames the declared columns to another accepted spelling
-    (for example ``movie_idx`` for the belief month); types stay declared.
+
+def _without_headers(feed: str, rows: DataFrame) -> DataFrame:
+    """Drop header lines, which a typed schema rescues like malformed ones.
+
+    Every accepted spelling of the feed's header goes; a line that holds other
+    column names, or the same in another order, fails the read.
     """
-    fields = list(FEED_SCHEMAS[feed].fields)
-    if header is not None:
-        aliases = HEADER_ALIASES.get(feed, {})
-        if len(header) != len(fields):
-            raise ValueError(f"{feed}: header has {len(header)} names, schema {len(fields)}")
-        renamed = []
-        for name, field in zip(header, fields):
-            if name != field.name and aliases.get(name) != field.name:
-                raise ValueError(f"{feed}: header name {name!r} does not match {field.name!r}")
-            renamed.append(T.StructField(name, field.dataType, True))
-        fields = renamed
-    return T.StructType([*fields, T.StructField(RESCUE_COL, T.StringType(), True)])
+    names = FEED_SCHEMAS[feed].fieldNames()
+    spellings = [names, *([alias if n == name else n for n in names] for alias, name in HEADER_ALIASES[feed].items())]
+    line = F.lower(F.translate(F.col(RESCUE_COL), '"\r', ""))
+    accepted = line.isin(*[",".join(s).lower() for s in spellings])
+    known = F.array(*[F.lit(n.lower()) for n in names])
+    # Two fields that are column names make a header; no data line has them.
+    header = F.size(F.array_intersect(F.split(line, ","), known)) >= 2
+    wrong = F.raise_error(F.concat(F.lit(f"header of {feed} does not match its declared columns: "), F.col(RESCUE_COL)))
+    return rows.where(F.when(F.col(RESCUE_COL).isNull(), True).when(accepted, False).when(header, wrong).otherwise(True))
 
 
 def read_landing(
     spark: SparkSession,
     feed: str,
     landing_dir: str,
-    header: list[str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream of bronze rows from a feed's landing folder, oldest files first.
 
     The CSV header of every file must match the declared names and order
     (``enforceSchema`` off), otherwise the read fails instead of silently
-    binding columns by position.  Doubled quotes escape quotes in fields.
+    binding columns by position.  Where a column has a second accepted name,
+    the files of one folder may mix both spellings.  Doubled quotes escape quotes in fields.
     Spark type-checks only the columns a query requires, so this stream must
     be stored whole (as ``ingest_feed`` does) before anything filters on the
     rescue column; downstream streams read the stored bronze table.
     """
     prepare_session(spark)
-    schema = landing_schema(feed, header)
+    mixed = feed in HEADER_ALIASES
     reader = (
-        spark.readStream.schema(schema)
-        .option("header", True)
+        spark.readStream.schema(landing_schema(feed))
+        .option("header", not mixed)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", RESCUE_COL)
@@ -90,30 +91,20 @@ def read_landing(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.csv(landing_dir)
-    declared = FEED_SCHEMAS[feed].fieldNames()
-    data_cols = [F.col(f"`{src}`").alias(dst) for src, dst in zip(schema.fieldNames()[: len(declared)], declared)]
+    if mixed:
+        rows = _without_headers(feed, rows)
     return rows.select(
-        *data_cols,
-        F.col(RESCUE_COL),
+        *FEED_SCHEMAS[feed].fieldNames(),
+        RESCUE_COL,
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("load_ts"),
     )
 
 
-def _next_batch(spark: SparkSession, checkpoint_dir: str) -> int:
-    """Id of the next micro-batch, from the query's commit log in its checkpoint.
-
-    A batch whose rows were written but not committed (a stop in between)
-    is run again under the same id, so it counts as not yet added.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir}/commits")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return 0
-    ids = [int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit()]
-    return max(ids) + 1 if ids else 0
+def _committed_files(spark: SparkSession, feed: str, bronze_dir: str) -> set[str]:
+    """The files of the feed's bronze table, none before its first ingestion."""
+    return set(read_bronze_dir(spark, feed, bronze_dir).inputFiles()) if path_exists(spark, bronze_dir) else set()
 
 
 def start_ingest(
@@ -122,33 +113,28 @@ def start_ingest(
     landing_dir: str,
     bronze_dir: str,
     checkpoint_dir: str,
-    header: list[str] | None = None,
     max_files_per_trigger: int | None = FILES_PER_BATCH,
 ):
-    """Start the ingestion stream of one feed; returns (query, first batch id)."""
-    start = _next_batch(spark, checkpoint_dir)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{bronze_dir}/{BATCH_COL}={batch_id}")
-
+    """Start the ingestion stream of one feed; returns (query, files of the table so far)."""
+    before = _committed_files(spark, feed, bronze_dir)
     query = (
-        read_landing(spark, feed, landing_dir, header, max_files_per_trigger)
+        read_landing(spark, feed, landing_dir, max_files_per_trigger)
         .writeStream.queryName(f"ingest_{feed}")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .foreachBatch(write_batch)
-        .start()
+        .format("parquet")
+        .start(bronze_dir)
     )
-    return query, start
+    return query, before
 
 
-def finish_ingest(spark: SparkSession, feed: str, query, start: int, checkpoint_dir: str) -> IngestRun:
-    """Wait for a started ingestion stream; report the batches it committed."""
+def finish_ingest(spark: SparkSession, feed: str, query, before: set[str], bronze_dir: str) -> IngestRun:
+    """Wait for a started ingestion stream; report the files it committed."""
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"ingestion of {feed} failed: {exc}")
-    return IngestRun(feed, start, _next_batch(spark, checkpoint_dir) - 1)
+    return IngestRun(feed, tuple(sorted(_committed_files(spark, feed, bronze_dir) - before)))
 
 
 def ingest_feed(
@@ -157,45 +143,34 @@ def ingest_feed(
     landing_dir: str,
     bronze_dir: str,
     checkpoint_dir: str,
-    header: list[str] | None = None,
     max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> IngestRun:
     """Append the landing files not yet consumed to the feed's bronze table."""
-    query, start = start_ingest(spark, feed, landing_dir, bronze_dir, checkpoint_dir, header, max_files_per_trigger)
-    return finish_ingest(spark, feed, query, start, checkpoint_dir)
+    query, before = start_ingest(spark, feed, landing_dir, bronze_dir, checkpoint_dir, max_files_per_trigger)
+    return finish_ingest(spark, feed, query, before, bronze_dir)
 
 
 def read_bronze_stream(
     spark: SparkSession, feed: str, bronze_dir: str, max_files: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """The stored bronze table of a feed as a stream of its micro-batch files."""
-    schema = T.StructType([*bronze_schema(feed).fields, T.StructField(BATCH_COL, T.IntegerType(), True)])
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    """The stored bronze table of a feed as a stream of its committed files."""
+    reader = spark.readStream.schema(bronze_schema(feed)).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(bronze_dir).select(*bronze_schema(feed).fieldNames())
+    return reader.parquet(bronze_dir)
 
 
 def read_bronze_dir(spark: SparkSession, feed: str, bronze_dir: str) -> DataFrame:
-    """The stored bronze table of a feed (all micro-batches), batch id dropped."""
-    cols = [*FEED_SCHEMAS[feed].fieldNames(), RESCUE_COL, "file_name", "file_path", "load_ts"]
-    return spark.read.parquet(bronze_dir).select(*cols)
+    """The stored bronze table of a feed (all committed micro-batches)."""
+    return spark.read.schema(bronze_schema(feed)).parquet(bronze_dir)
 
 
-def run_report(spark: SparkSession, runs: list[IngestRun], bronze_dirs: dict[str, str]) -> DataFrame:
-    """Per feed: lines, malformed lines and files added by the given runs."""
+def run_report(spark: SparkSession, runs: list[IngestRun]) -> DataFrame:
+    """Per feed: lines, malformed lines and landing files added by the given runs."""
     parts = []
     for run in runs:
-        if run.last_batch < run.first_batch:
-            parts.append(
-                spark.createDataFrame(
-                    [(run.feed, 0, 0, 0)],
-                    "feed string, lines_added bigint, rescued_lines bigint, files_added bigint",
-                )
-            )
-            continue
-        stored = spark.read.parquet(bronze_dirs[run.feed])
-        added = stored.where(F.col(BATCH_COL).between(run.first_batch, run.last_batch))
+        schema = bronze_schema(run.feed)
+        added = spark.read.schema(schema).parquet(*run.files) if run.files else spark.createDataFrame([], schema)
         parts.append(
             added.agg(
                 F.count(F.lit(1)).alias("lines_added"),
@@ -203,10 +178,7 @@ def run_report(spark: SparkSession, runs: list[IngestRun], bronze_dirs: dict[str
                 F.count_distinct("file_name").alias("files_added"),
             ).select(F.lit(run.feed).alias("feed"), "lines_added", "rescued_lines", "files_added")
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(parts)
 
 
 def _feed_job(feed: str):

@@ -33,8 +33,8 @@ def ingest_all_feeds(spark: SparkSession, landing_dirs: Mapping[str, str], lake:
         feed: start_ingest(spark, feed, landing_dirs[feed], bronze_dir(lake, feed), f"{lake}/checkpoints/{feed}")
         for feed in FEEDS
     }
-    runs = [finish_ingest(spark, feed, *started[feed], f"{lake}/checkpoints/{feed}") for feed in FEEDS]
-    return run_report(spark, runs, {feed: bronze_dir(lake, feed) for feed in FEEDS})
+    runs = [finish_ingest(spark, feed, *started[feed], bronze_dir(lake, feed)) for feed in FEEDS]
+    return run_report(spark, runs)
 
 
 def bronze_reader(spark: SparkSession, lake: str):

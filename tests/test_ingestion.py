@@ -56,7 +56,7 @@ def landing(scratch):
 
 def test_ingest_flags_bad_lines_and_keeps_good_ones(spark, landing, scratch):
     run = ingest_feed(spark, "movies", landing["movies"], f"{scratch}/bronze", f"{scratch}/cp")
-    assert (run.first_batch, run.last_batch) == (0, 0)
+    assert run.files
     rows = read_bronze_dir(spark, "movies", f"{scratch}/bronze").collect()
     assert len(rows) == 5
     good = {r["movieId"]: (r["title"], r["genres"]) for r in rows if r["_rescued_data"] is None}
@@ -77,7 +77,7 @@ def test_rerun_adds_nothing_and_new_file_adds_its_lines(spark, landing, scratch)
     ingest_feed(spark, *args)
     assert read_bronze_dir(spark, "rating_history", f"{scratch}/bronze").count() == 7
     again = ingest_feed(spark, *args)
-    assert again.last_batch < again.first_batch
+    assert again.files == ()
     assert read_bronze_dir(spark, "rating_history", f"{scratch}/bronze").count() == 7
     write_csv(landing["rating_history"], "rating_history_2024-02.csv", HEADERS["rating_history"],
               ["9,9,5.0,1706745600", "9,9,5.0,1706745600"], 1706745600)
@@ -104,14 +104,18 @@ def test_header_out_of_order_fails(spark, scratch):
         ingest_feed(spark, "elicitation_set", folder, f"{scratch}/bronze", f"{scratch}/cp")
 
 
-def test_belief_month_header_alias(spark, scratch):
+def test_belief_files_may_mix_both_names_of_the_month(spark, scratch):
     folder = f"{scratch}/landing/beliefs"
-    header = HEADERS["beliefs"].replace("month_idx", "movie_idx")
-    write_csv(folder, "b.csv", header, LINES["beliefs"][:1], 1704067200)
-    names = header.split(",")
-    ingest_feed(spark, "beliefs", folder, f"{scratch}/bronze", f"{scratch}/cp", header=names)
-    row = read_bronze_dir(spark, "beliefs", f"{scratch}/bronze").collect()[0]
-    assert row["month_idx"] == 1 and row["_rescued_data"] is None
+    args = ("beliefs", folder, f"{scratch}/bronze", f"{scratch}/cp")
+    write_csv(folder, "a.csv", HEADERS["beliefs"].replace("month_idx", "movie_idx"), LINES["beliefs"][:1], 1704067200)
+    write_csv(folder, "b.csv", HEADERS["beliefs"], LINES["beliefs"], 1704067201)
+    ingest_feed(spark, *args)
+    rows = read_bronze_dir(spark, "beliefs", f"{scratch}/bronze").collect()
+    assert sorted((r["file_name"], r["month_idx"]) for r in rows if r["_rescued_data"] is None) == [("a.csv", 1), ("b.csv", 1), ("b.csv", 1)]
+    assert [r["_rescued_data"] for r in rows if r["_rescued_data"] is not None] == [LINES["beliefs"][1]]
+    write_csv(folder, "c.csv", HEADERS["beliefs"].replace("month_idx", "month"), LINES["beliefs"], 1704067202)
+    with pytest.raises(Exception, match="does not match"):
+        ingest_feed(spark, *args)
 
 
 def test_ingest_all_and_full_refresh(spark, landing, scratch):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cinemetric.plans import silver
 from cinemetric.streaming.incremental import RUN_COL, clean_ratings_incremental
-from cinemetric.streaming.ingest import BATCH_COL, ingest_feed, read_bronze_dir, read_landing
+from cinemetric.streaming.ingest import ingest_feed, read_bronze_dir
+from cinemetric.streaming.queries import stream_daily_rating_counts
 from feeds import bronze
 
 HEADER = "userId,movieId,rating,tstamp"
@@ -22,31 +23,32 @@ def _landing(folder, files):
         os.utime(path, (1700000000 + i, 1700000000 + i))
 
 
-def test_ingestion_resumes_after_a_failed_batch(spark, scratch):
-    files = [[f"{i},{j},4.0,1700000000" for j in range(5)] for i in range(4)]
+@pytest.mark.parametrize("listed", [True, False], ids=["after-the-table-log", "before-the-table-log"])
+def test_readers_see_a_retried_batch_once(spark, scratch, listed):
+    """A stop after a batch's files were written, with or without their entry in the table's log."""
     landing, bronze_dir, checkpoint = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/cp"
-    _landing(landing, files)
-
-    def failing_sink(batch, batch_id):
-        batch.write.mode("overwrite").parquet(f"{bronze_dir}/{BATCH_COL}={batch_id}")
-        if batch_id == 1:
-            raise RuntimeError("stop in the middle of batch 1")
-
-    query = (
-        read_landing(spark, "rating_history", landing, max_files_per_trigger=1)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .foreachBatch(failing_sink)
-        .start()
-    )
-    with pytest.raises(Exception):
-        query.awaitTermination()
-    run = ingest_feed(spark, "rating_history", landing, bronze_dir, checkpoint, max_files_per_trigger=1)
-    # Batch 1 was written but never committed: the resumed run redoes it.
-    assert (run.first_batch, run.last_batch) == (1, 3)
+    _landing(landing, [[f"{i},{j},4.0,1700000000" for j in range(5)] for i in range(4)])
+    none = f"{scratch}/none"
+    os.makedirs(none)
+    ingest_feed(spark, "additional_ratings", none, f"{scratch}/additional", f"{scratch}/cp-additional")
+
+    def counted():
+        return [tuple(r)[1:] for r in stream_daily_rating_counts(
+            spark, bronze_dir, f"{scratch}/additional", f"{scratch}/daily", f"{scratch}/cp-daily").collect()]
+
+    ingest_feed(spark, "rating_history", landing, bronze_dir, checkpoint, max_files_per_trigger=1)
+    logs = [f"{checkpoint}/commits", *([] if listed else [f"{bronze_dir}/_spark_metadata"])]
+    for log in logs:  # as a run leaves them that stopped in its last batch
+        for name in ("3", ".3.crc"):
+            if os.path.exists(f"{log}/{name}"):
+                os.remove(f"{log}/{name}")
+    seen = 20 if listed else 15
+    assert read_bronze_dir(spark, "rating_history", bronze_dir).count() == seen
+    assert counted() == [(seen, seen)]
+    ingest_feed(spark, "rating_history", landing, bronze_dir, checkpoint, max_files_per_trigger=1)
     stored = read_bronze_dir(spark, "rating_history", bronze_dir)
-    assert stored.count() == 20
-    assert stored.select("userId", "movieId").distinct().count() == 20
+    assert stored.count() == stored.select("userId", "movieId").distinct().count() == 20
+    assert counted() == [(20, 20)]
 
 
 def test_incremental_run_redone_after_a_stop_before_logging(spark, scratch):

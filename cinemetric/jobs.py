@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinemetric.operators import quality
 from cinemetric.plans import (
+    activity,
     audits,
     beliefs,
     dimension,
     gold,
     layers,
     models,
+    publish,
     ratings,
     recommendations,
     reports,
@@ -154,6 +156,19 @@ def elicitation_source_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze, silver and gold table stored under its name for SQL users; lists all columns."""
+    src = Inputs(spark, folder)
+    return publish.publish_layers(src.raw, src.root())
+
+
+def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """All chart datasets rebuilt from marts stored in the same run."""
+    src = Inputs(spark, folder)
+    marts = {"genre_ratings": _genre_mart, "system_vs_actual": _system_mart, "elicitation_source_summary": _source_mart}
+    return publish.refresh_dashboard({name: mart(spark, folder) for name, mart in marts.items()}, src.root())
+
+
 # Dashboard data and analyses of the marts ---------------------------------
 
 
@@ -219,7 +234,7 @@ def engagement_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_quadrants(spark: SparkSession, folder: str) -> DataFrame:
     """Genres placed against the median volume and median rating (sleeper hits)."""
-    return reports.genre_quadrants(_genre_mart(spark, folder))
+    return reports.genre_quadrants(genre_ratings(spark, folder))  # stored, as it is read three times
 
 
 def reliable_raters(spark: SparkSession, folder: str, max_mae: float = 0.5, min_movies: int = 5) -> DataFrame:
@@ -268,6 +283,23 @@ def strategy_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return gold.elicitation_source_summary(src.elicitation(), src.latest(), by=("month_idx",))
 
 
+def system_bias_trend_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommender bias per genre and survey month."""
+    src = Inputs(spark, folder)
+    return beliefs.system_bias_trend_by_genre(src.latest(), src.movies())
+
+
+def belief_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How users change their answer about a movie when asked again in a later month."""
+    return beliefs.belief_revisions(Inputs(spark, folder).beliefs())
+
+
+def survey_rating_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings reported in the survey against the ratings logged for the same movies."""
+    src = Inputs(spark, folder)
+    return activity.survey_rating_agreement(src.latest(), src.latest_ratings())
+
+
 def value_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct elicited ratings, to spot values off the rating scale."""
     return beliefs.value_domain(Inputs(spark, folder).beliefs())
@@ -303,6 +335,12 @@ def merge_movie_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return src.store(merged, "silver", "movie_dimension")
 
 
+def movie_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered version of each movie with its time span (stored in silver)."""
+    src = Inputs(spark, folder)
+    return src.store(dimension.movie_dimension_history(dimension.delivered_movies(src.raw("movies"))), "silver", "movie_dimension_history")
+
+
 def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-movie rating volume, level and period with the current title."""
     src = Inputs(spark, folder)
@@ -339,6 +377,16 @@ def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.user_activity_summary(src.ratings(), src.beliefs(), src.recommendations())
 
 
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new users who are active again in later months."""
+    src, landed = Inputs(spark, folder), ["load_ts"]
+    return activity.user_retention(
+        silver.clean_ratings(src.raw("rating_history"), src.raw("additional_ratings"), landed),
+        silver.clean_beliefs(src.raw("beliefs"), landed),
+        silver.clean_recommendations(src.raw("recommendations"), landed),
+    )
+
+
 def approx_monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct active users per month (sketch)."""
     src = Inputs(spark, folder)
@@ -391,6 +439,12 @@ def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.rating_prediction_model(ratings.training_ratings(src.latest_ratings()), src.latest())
 
 
+def recommend_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k unrated movies that each user should like best."""
+    src = Inputs(spark, folder)
+    return models.recommend_movies(ratings.training_ratings(src.latest_ratings()), src.ratings(), k)
+
+
 # Recommendations -------------------------------------------------------------
 
 
@@ -415,23 +469,27 @@ def recommendation_novelty(spark: SparkSession, folder: str) -> DataFrame:
 # Quality checks and audits ---------------------------------------------------
 
 
-def _built_tables(src: Inputs) -> dict[str, DataFrame]:
-    return layers.unstored_tables(src.raw)
+def _table(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The table that the named job of this module builds."""
+    return globals()[job](spark, folder)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 38 declared rules evaluated on the silver and gold outputs."""
-    return quality.quality_report(_built_tables(Inputs(spark, folder)))
+    src = Inputs(spark, folder)
+    layers.build_silver(src.raw, src.root())
+    layers.build_gold(src.spark, src.root())
+    return quality.quality_report(layers.built_tables(src.spark, src.root()))
 
 
 def check_not_null(spark: SparkSession, folder: str, table: str = "clean_ratings", column: str = "rated_at") -> DataFrame:
-    """Rows of a built table violating a not-NULL rule."""
-    return quality.check_not_null(_built_tables(Inputs(spark, folder))[table], column)
+    """Rows of the table that a job builds violating a not-NULL rule."""
+    return quality.check_not_null(_table(spark, folder, table), column)
 
 
 def check_unique(spark: SparkSession, folder: str, table: str = "system_vs_actual", column: str = "movie_id") -> DataFrame:
     """Values of a key column found in two or more rows."""
-    return quality.check_unique(_built_tables(Inputs(spark, folder))[table], column)
+    return quality.check_unique(_table(spark, folder, table), column)
 
 
 def check_accepted_values(
@@ -444,7 +502,7 @@ def check_accepted_values(
     """Values of a column outside its accepted list."""
     if values is None:
         values = next(r.values for r in quality.DECLARED_RULES if r.table == table and r.column == column and r.values)
-    return quality.check_accepted_values(_built_tables(Inputs(spark, folder))[table], column, values)
+    return quality.check_accepted_values(_table(spark, folder, table), column, values)
 
 
 def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,11 @@ month, strategy code, certainty), aggregating partially before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions import columns as C
-from cinemetric.operators.relational import count_if
+from cinemetric.operators.relational import count_if, latest_per_key
 from cinemetric.plans.gold import GOLD_CTES_SQL, error_profile, seen_with, system_error_rows, user_prediction_rows
 from cinemetric.plans.silver import SILVER_CTES_SQL
 from cinemetric.plans.silver import sql_round as _r
@@ -142,6 +142,40 @@ def belief_timestamp_ties(beliefs: DataFrame) -> DataFrame:
     )
 
 
+def system_bias_trend_by_genre(latest: DataFrame, movies: DataFrame) -> DataFrame:
+    """Recommender bias per genre and survey month; each answer counts once per genre of its movie."""
+    genres = movies.where(F.col("genre").isNotNull()).select("movie_id", "genre").distinct()
+    # Answers are added up per movie and month first, so a hot movie joins as a few rows.
+    per_movie = system_error_rows(latest).groupBy("movie_id", "month_idx").agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("d"))
+    return per_movie.join(genres, "movie_id").groupBy("genre", "month_idx").agg(
+        F.sum("n").alias("record_count"), C.r(F.sum("d") / F.sum("n"), 4).alias("mean_bias")
+    )
+
+
+def belief_revisions(beliefs: DataFrame) -> DataFrame:
+    """Each answer beside the same user's answer about the movie in the nearest earlier month."""
+    keys = ["user_id", "movie_id", "month_idx"]
+    monthly = latest_per_key(beliefs.dropna(subset=keys), keys, [c for c in LATEST_BELIEF_ORDER if c not in keys])
+    before = lambda c: F.lag(c).over(Window.partitionBy("user_id", "movie_id").orderBy("month_idx"))
+    seen, earlier = F.col("seen_label"), F.col("previous_seen_label")
+    return (
+        monthly.select(
+            *keys,
+            before("month_idx").alias("previous_month_idx"),
+            before("is_seen_label").alias("previous_seen_label"),
+            F.col("is_seen_label").alias("seen_label"),
+            (F.col("user_predict_rating") - before("user_predict_rating")).alias("predict_shift"),
+            (F.col("user_elicit_rating") - before("user_elicit_rating")).alias("elicit_shift"),
+        )
+        .where(F.col("previous_month_idx").isNotNull())
+        .select(
+            *keys, "previous_month_idx", "previous_seen_label", "seen_label",
+            (seen.isin("seen", "not_seen") & earlier.isin("seen", "not_seen") & (seen != earlier)).alias("seen_flip"),
+            "predict_shift", "elicit_shift",
+        )
+    )
+
+
 # Reference SQL (DuckDB) ------------------------------------------------------
 
 _PCT = "CAST(count(CASE WHEN {0} THEN 1 END) AS DOUBLE) * 100.0 / count(*)"
@@ -226,3 +260,24 @@ SELECT m.genre, count(*) AS record_count, count(DISTINCT s.movie_id) AS distinct
 FROM sys_rows s JOIN (SELECT movie_id, genre FROM clean_movies WHERE genre IS NOT NULL) m ON s.movie_id = m.movie_id
 GROUP BY m.genre
 """
+SYSTEM_BIAS_TREND_BY_GENRE_SQL = GOLD_CTES_SQL + f"""
+SELECT m.genre, s.month_idx, count(*) AS record_count, {_r('avg(d)', 4)} AS mean_bias
+FROM sys_rows s JOIN (SELECT DISTINCT movie_id, genre FROM clean_movies WHERE genre IS NOT NULL) m ON s.movie_id = m.movie_id
+GROUP BY m.genre, s.month_idx
+"""
+BELIEF_REVISIONS_SQL = SILVER_CTES_SQL + f"""
+, monthly AS (
+  SELECT *, lead(1) OVER (PARTITION BY user_id, movie_id, month_idx ORDER BY {_ORDER_ASC}) IS NULL AS kept
+  FROM clean_beliefs WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND month_idx IS NOT NULL
+),
+paired AS (
+  SELECT *, lag(month_idx) OVER w AS previous_month_idx, lag(is_seen_label) OVER w AS previous_seen_label,
+         user_predict_rating - lag(user_predict_rating) OVER w AS predict_shift,
+         user_elicit_rating - lag(user_elicit_rating) OVER w AS elicit_shift
+  FROM monthly WHERE kept WINDOW w AS (PARTITION BY user_id, movie_id ORDER BY month_idx)
+)
+SELECT user_id, movie_id, month_idx, previous_month_idx, previous_seen_label, is_seen_label AS seen_label,
+       (previous_seen_label, is_seen_label) IN (('seen', 'not_seen'), ('not_seen', 'seen')) AS seen_flip,
+       predict_shift, elicit_shift
+FROM paired WHERE previous_month_idx IS NOT NULL
+"""

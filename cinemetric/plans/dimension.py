@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.operators.relational import latest_per_key, well_formed
@@ -33,6 +33,26 @@ def merge_movie_dimension(delivered: DataFrame, current: DataFrame | None = None
     return latest_per_key(rows, ["movie_id"], DIMENSION_ORDER)
 
 
+def movie_dimension_history(delivered: DataFrame) -> DataFrame:
+    """Every version of each movie's title and genres with the time it was valid.
+
+    Files apply in order of load time and name.  A file that repeats a movie's
+    current texts changes nothing; any other opens a new version.  A movie has
+    at most one row per file, so no window partition outgrows the file count.
+    """
+    file = Window.partitionBy("movie_id").orderBy("load_ts", "file_name")
+    states = delivered.groupBy("movie_id", "load_ts", "file_name").agg(F.max(F.struct("title", "genres")).alias("state"))
+    opened = states.withColumn("before", F.lag("state").over(file)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return opened.select(
+        "movie_id",
+        F.row_number().over(file).alias("version"),
+        "state.title",
+        "state.genres",
+        F.col("load_ts").alias("valid_from"),
+        F.lead("load_ts").over(file).alias("valid_to"),
+    )
+
+
 # Reference SQL (DuckDB), to follow the cleaning CTEs -------------------------
 
 DIMENSION_CTE_SQL = """
@@ -48,3 +68,17 @@ DIMENSION_CTE_SQL = """
 """
 
 MERGE_MOVIE_DIMENSION_SQL = SILVER_CTES_SQL + DIMENSION_CTE_SQL + "SELECT * FROM movie_dimension"
+MOVIE_DIMENSION_HISTORY_SQL = """
+WITH states AS (
+  SELECT movieId AS movie_id, load_ts, file_name, title, genres,
+         row_number() OVER (PARTITION BY movieId, load_ts, file_name ORDER BY title DESC NULLS LAST, genres DESC NULLS LAST) AS rn
+  FROM movies WHERE _rescued_data IS NULL AND movieId IS NOT NULL
+),
+changes AS (
+  SELECT *, row_number() OVER w AS nth, lag(title) OVER w AS old_title, lag(genres) OVER w AS old_genres
+  FROM states WHERE rn = 1 WINDOW w AS (PARTITION BY movie_id ORDER BY load_ts, file_name)
+)
+SELECT movie_id, CAST(row_number() OVER v AS INTEGER) AS version, title, genres, load_ts AS valid_from, lead(load_ts) OVER v AS valid_to
+FROM changes WHERE nth = 1 OR title IS DISTINCT FROM old_title OR genres IS DISTINCT FROM old_genres
+WINDOW v AS (PARTITION BY movie_id ORDER BY load_ts, file_name)
+"""

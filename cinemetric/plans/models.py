@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions import columns as C
@@ -132,6 +132,33 @@ def rating_prediction_model(training: DataFrame, latest: DataFrame) -> DataFrame
     )
 
 
+def recommend_movies(training: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` movies each user in ``training`` has not rated that the bias model expects them to like best.
+
+    For one user the model orders movies by their bias alone, so all users
+    share one ranking and differ in what they have rated.  The m-th unrated
+    movie lies m + j places down, where j rated ones come before it; only a
+    user's rated movies near the top matter, and no user meets every movie.
+    """
+    model = _cut(bias_baseline_model(training))
+    mu = model.where(F.col("entity") == "global").first()["bias"]
+    movies = model.where(F.col("entity") == "movie").select(F.col("id").alias("movie_id"), F.col("bias").alias("_bi"))
+    users = model.where(F.col("entity") == "user").select(F.col("id").alias("user_id"), F.col("bias").alias("_bu"))
+    place = _cut(movies.withColumn("_place", F.row_number().over(Window.orderBy(F.desc("_bi"), "movie_id"))))  # the catalogue, a row per movie
+    rated = ratings.select("user_id", "movie_id").distinct().join(place.select("movie_id", "_place"), "movie_id")
+    before = F.col("_place") - F.row_number().over(Window.partitionBy("user_id").orderBy("_place"))  # unrated places above
+    near = rated.select("user_id", before.alias("_above")).where(F.col("_above") < k)
+    skipped = near.groupBy("user_id").agg(F.collect_list("_above").alias("_above"))
+    free = (
+        users.join(skipped, "user_id", "left")
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.lit(k))))
+        .withColumn("_place", F.col("rank") + F.coalesce(F.size(F.filter("_above", lambda a: a < F.col("rank"))), F.lit(0)))
+    )
+    low, high = RATING_RANGE
+    expected = F.least(F.greatest(F.lit(mu) + F.col("_bu") + F.col("_bi"), F.lit(low)), F.lit(high))
+    return free.join(place, "_place").select("user_id", "rank", "movie_id", expected.alias("predicted_rating"))
+
+
 def system_prediction_calibration(latest: DataFrame) -> DataFrame:
     """Least-squares line y ~ a + b*s per strategy code, with MAE before and after.
 

@@ -44,8 +44,8 @@ def latest_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
     )
 
 
-def training_ratings(latest_ratings: DataFrame) -> DataFrame:
-    """Latest ratings usable for fitting: known ids and a finite rating."""
+def training_ratings(latest_ratings: DataFrame, *carry: str) -> DataFrame:
+    """Latest ratings usable for fitting: known ids and a finite rating (``carry`` names more columns to keep)."""
     rating = F.col("rating")
     return latest_ratings.where(
         F.col("user_id").isNotNull()
@@ -53,7 +53,7 @@ def training_ratings(latest_ratings: DataFrame) -> DataFrame:
         & rating.isNotNull()
         & ~F.isnan(rating)
         & (F.abs(rating) != float("inf"))
-    ).select("user_id", "movie_id", "rating")
+    ).select("user_id", "movie_id", "rating", *carry)
 
 
 def movie_rating_summary(ratings: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from cinemetric.functions import columns as C
 from cinemetric.plans.gold import GOLD_CTES_SQL, SOURCE_SUMMARY_AGGREGATES_SQL
 from cinemetric.plans.silver import sql_round as _r
 
+ERROR_COLUMNS = [
+    "title", "year_movie", "mae", "avg_system_pred", "avg_actual_rating", "mean_bias", "prediction_quality", "record_count",
+]
 RESPONSE_TYPES = [("Seen", "seen_count"), ("Not Seen", "not_seen_count"), ("No Response", "no_response_count")]
 
 
@@ -35,16 +38,7 @@ def _error_order() -> list:
 def movie_error_table(system: DataFrame, page: int = 0, page_size: int = 25) -> DataFrame:
     """One page of the per-movie error table, lowest error first."""
     ordered = system.orderBy(*_error_order())
-    return ordered.offset(page * page_size).limit(page_size).select(
-        "title",
-        "year_movie",
-        "mae",
-        "avg_system_pred",
-        "avg_actual_rating",
-        "mean_bias",
-        "prediction_quality",
-        "record_count",
-    )
+    return ordered.offset(page * page_size).limit(page_size).select(*ERROR_COLUMNS)
 
 
 def beliefs_by_source(summary: DataFrame) -> DataFrame:

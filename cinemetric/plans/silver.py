@@ -96,8 +96,8 @@ def clean_ratings(history: DataFrame, additional: DataFrame, carry: Sequence[str
     return both.withColumn("rated_date", C.utc_date(F.col("rated_at"))).select(*RATING_COLUMNS, *carry)
 
 
-def clean_beliefs(raw: DataFrame) -> DataFrame:
-    """Typed survey answers with the seen code labelled and the watch date parsed."""
+def clean_beliefs(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed survey answers with the seen code labelled and the watch date parsed (``carry`` as above)."""
     month = "month_idx" if "month_idx" in raw.columns else "movie_idx"
     return well_formed(raw).select(
         F.col("userId").cast("bigint").alias("user_id"),
@@ -111,6 +111,7 @@ def clean_beliefs(raw: DataFrame) -> DataFrame:
         C.epoch_to_timestamp(F.col("tstamp").cast("bigint")).alias("recorded_at"),
         F.col(month).cast("int").alias("month_idx"),
         F.col("source").cast("int").alias("source_group"),
+        *carry,
     )
 
 

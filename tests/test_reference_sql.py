@@ -3,7 +3,7 @@
 import pytest
 
 from cinemetric import jobs
-from cinemetric.plans import audits, beliefs, dimension, gold, layers, ratings, recommendations, reports, silver
+from cinemetric.plans import activity, audits, beliefs, dimension, gold, layers, ratings, recommendations, reports, silver
 from oracle import differences, duck_connection
 
 CASES = [
@@ -65,6 +65,11 @@ CASES = [
     (jobs.duplicate_lines_report, audits.DUPLICATE_LINES_REPORT_SQL),
     (jobs.late_rows_report, audits.LATE_ROWS_REPORT_SQL),
     (jobs.elicitation_set_conflicts, audits.ELICITATION_SET_CONFLICTS_SQL),
+    (jobs.movie_dimension_history, dimension.MOVIE_DIMENSION_HISTORY_SQL),
+    (jobs.belief_revisions, beliefs.BELIEF_REVISIONS_SQL),
+    (jobs.system_bias_trend_by_genre, beliefs.SYSTEM_BIAS_TREND_BY_GENRE_SQL),
+    (jobs.user_retention, activity.USER_RETENTION_SQL),
+    (jobs.survey_rating_agreement, activity.SURVEY_RATING_AGREEMENT_SQL),
 ]
 
 

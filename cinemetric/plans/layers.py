@@ -1,6 +1,6 @@
 """Full rebuilds of the silver and gold layers, and the built-table checks.
 
-Each layer is written in full (overwrite), so a rerun replaces rather than
+Each layer is written in full as new versions, so a rerun replaces rather than
 doubles its tables.  The gold build stores the latest answers once and
 shares them among the three belief marts.
 """

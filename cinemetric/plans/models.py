@@ -4,9 +4,9 @@
   regularised means.  Each half-step is a join of the ratings with the other
   side's biases and a grouping; the biases are one row per movie or user,
   so the planner may broadcast them when small and otherwise shuffle-joins.
-  Lineage is cut after every iteration with a reliable checkpoint (short
+  Lineage is cut after every half-step with a reliable checkpoint (short
   plans are also the fastest here), so a lost executor recomputes at most
-  one iteration, not the whole fit.
+  one half-step, not the whole fit.
 * ``system_prediction_calibration`` is an ordinary least-squares line per
   strategy code from five sums (closed form, one aggregation).
 """
@@ -25,8 +25,6 @@ MOVIE_SHRINKAGE = 25.0
 USER_SHRINKAGE = 10.0
 ITERATIONS = 10
 RATING_RANGE = (0.5, 5.0)
-# Iterations between lineage cuts of the bias tables (1 measured fastest).
-CUT_EVERY = 1
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def bias_baseline_model(
     n_users = users.count()
     n_movies = resid.select("movie_id").distinct().count()
     movies = None
-    for step in range(iterations):
+    for _ in range(iterations):
         bu = _side(users.select("user_id", F.col("bias").alias("_bu")), n_users)
         movies = (
             resid.join(bu, "user_id")
@@ -85,6 +83,7 @@ def bias_baseline_model(
                 F.count(F.lit(1)).alias("n"),
             )
         )
+        movies = _cut(movies)  # read by the user step and, at the end, by the result
         bi = _side(movies.select("movie_id", F.col("bias").alias("_bi")), n_movies)
         users = (
             resid.join(bi, "movie_id")
@@ -94,8 +93,7 @@ def bias_baseline_model(
                 F.count(F.lit(1)).alias("n"),
             )
         )
-        if (step + 1) % CUT_EVERY == 0 or step + 1 == iterations:
-            movies, users = _cut(movies), _cut(users)
+        users = _cut(users)
     resid.unpersist()
     head = spark.createDataFrame(
         [("global", 0, None if mu is None else float(mu), int(total))],

@@ -68,8 +68,8 @@ def lake_root(spark: SparkSession, source_folder: str) -> str:
 
     It lives under the configured ``spark.checkpoint.dir`` itself (Spark adds
     a per-application folder below it for checkpoints), so rebuilding from
-    the same input, in this or a later session, overwrites the same tables
-    instead of piling up copies.
+    the same input, in this or a later session, adds a version to the same
+    tables.
     """
     tag = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:12]
     base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)

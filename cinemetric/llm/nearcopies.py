@@ -1,6 +1,6 @@
 """Groups of documents whose word shingles have a high Jaccard similarity.
 
-The join is exact.  Shingles are ordered from rare to common by a coarse count
+The join is exact.  Shingles are ordered from rare to common by their count
 over the whole corpus.  Two similar documents share a shingle in the short prefix
 that their size and the threshold leave, so documents are first gathered by
 shared prefix shingles; most share none and are done.  Within a gathering, a
@@ -12,12 +12,9 @@ task that returns a spanning forest of its links, never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +22,8 @@ from pyspark.sql import functions as F
 from cinemetric.llm.components import connected_components
 from cinemetric.llm.store import stored
 
-COUNTERS = 1 << 27  # of two bits each, which tell shingles of one document from shared ones
-PART = 1 << 18  # bytes
+PART = 1 << 25  # bytes of text whose shingles are counted together
+LEAST_BITS = 8  # at least 256 parts, so that small tables keep all cores busy
 BLOCK = 200_000  # shingles
 LEVELS = (1, 2, 4, 8)
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
@@ -50,101 +47,79 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs)
 
 
-class Counters:
-    """Two-bit counters by hash that stop at 3, four to a byte."""
-
-    def __init__(self, packed: np.ndarray):
-        self.packed = packed
-
-    def of(self, found: np.ndarray) -> np.ndarray:
-        at = (found & np.uint64(COUNTERS - 1)).astype(np.int64)
-        return self.packed[at >> 2] >> (2 * (at & 3)).astype(np.uint8) & 3
-
-    def add(self, found: np.ndarray) -> None:
-        at, often = np.unique((found & np.uint64(COUNTERS - 1)).astype(np.int64), return_counts=True)
-        for place in range(4):  # the counters of one place lie in different bytes
-            own = (at & 3) == place
-            more = Counters.joined(self.packed[at[own] >> 2], (np.minimum(often[own], 3) << 2 * place).astype(np.uint8))
-            self.packed[at[own] >> 2] = more
-
-    @staticmethod
-    def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The sums of packed counters."""
-        total = np.zeros_like(a)
-        for shift in (0, 2, 4, 6):
-            total |= np.minimum((a >> shift & 3) + (b >> shift & 3), 3).astype(np.uint8) << shift
-        return total
-
-
-def summaries(docs: DataFrame, size: int) -> DataFrame:
-    """One row per document (doc_id, n, h1, h2) and, with a null doc_id, packed shingle counts per task."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counters(np.zeros(COUNTERS // 4, np.uint8))
-        for batch in batches:
-            rows, sets = [], [np.empty(0, np.uint64)]
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                found = shingles(text, size)
-                sets.append(found)
-                a, b = (found.sum(), mixed(found).sum()) if len(found) else (0, 0)
-                rows.append((doc_id, len(found), int(np.uint64(a).astype(np.int64)), int(np.uint64(b).astype(np.int64)), None, None))
-            counts.add(np.concatenate(sets))
-            yield table(rows)
-        pack = zstandard.ZstdCompressor(1).compress
-        parts = [(i, counts.packed[i * PART : (i + 1) * PART]) for i in range(COUNTERS // 4 // PART)]
-        yield table([(None, None, None, None, i, pack(part.tobytes())) for i, part in parts if part.any()])
-
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("part", pa.int32()), ("counts", pa.binary())])
-    table = lambda rows: pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema=schema)
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, h1 long, h2 long, part int, counts binary")
-
-
-def corpus_counts(found: DataFrame) -> bytes:
-    """The packed counters over all documents, of one size whatever the corpus."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
-                more = np.frombuffer(unpack(counts.as_py()), np.uint8)
-                sums[part] = Counters.joined(sums[part], more) if part in sums else more
-        packed = [zstandard.compress(x.tobytes(), 1) for x in sums.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(packed, pa.binary())], ["part", "counts"])
-
-    total = np.zeros(COUNTERS // 4, np.uint8)
-    for row in found.filter("part is not null").select("part", "counts").repartition(16, "part").mapInArrow(add, "part int, counts binary").toLocalIterator():
-        total[row.part * PART : (row.part + 1) * PART] = np.frombuffer(zstandard.decompress(bytes(row.counts)), np.uint8)
-    return total.tobytes()
-
-
 def least_overlap(n, percent: int):
     """Shingles that a set of ``n`` must share with any set that is similar enough."""
     return -(-n * percent // 100)
 
 
-def prefixes(docs: DataFrame, size: int, percent: int, counts) -> DataFrame:
-    """doc_id, shingles (binary) and prefix (array of long) of documents whose prefix others may share."""
+def runs(slots, parts, first: np.ndarray, tokens: np.ndarray, often: np.ndarray) -> pa.Table:
+    """One row for each run of tokens and their counts, which begin at ``first``; both are stored in 32 bits."""
+    edges = pa.py_buffer((np.append(first, len(tokens)) * 4).astype(np.int32))
+    binary = lambda x: pa.Array.from_buffers(pa.binary(), len(first), [None, edges, pa.py_buffer(x.astype(np.uint32))])
+    keys = [pa.array(np.broadcast_to(k, len(first)).astype(np.int32)) for k in (slots, parts)]
+    return pa.table([*keys, binary(tokens), binary(often)], ["slot", "part", "tokens", "often"])
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = Counters(np.frombuffer(counts.value, np.uint8))
-        for batch in batches:
-            ids, sets, tokens = [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                found = shingles(text, size)
-                if not len(found):
-                    continue
-                often = common.of(found)
-                length = len(found) - least_overlap(len(found), percent) + 1
-                if np.count_nonzero(often < 2) >= length:
-                    continue  # nobody else has any shingle of the prefix
-                first = np.argsort(often, kind="stable")[:length]  # the sets are sorted, so ties go by hash
-                ids.append(doc_id)
-                sets.append(found.tobytes())
-                tokens.append(found[first][often[first] > 1].view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary()), pa.array(tokens, pa.list_(pa.int64()))], ["doc_id", "shingles", "prefix"])
+def numbers(column: pa.ChunkedArray) -> tuple[np.ndarray, list[int]]:
+    """The 32-bit numbers of all rows, and how many each row has."""
+    rows = column.to_pylist()
+    return np.frombuffer(b"".join(rows), np.uint32), [len(r) // 4 for r in rows]
 
-    return docs.select("doc_id", "text").filter("doc_id is not null").mapInArrow(run, "doc_id long, shingles binary, prefix array<long>")
+
+def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """One row per document: doc_id, n, h1, h2, shingles (binary) and prefix (array of long).
+
+    The last two are null where nobody else has any shingle of the prefix.
+    Documents are dealt into parts and hashes into as many slots, and their
+    number grows with the corpus.  Every part sends its shingles to the slots
+    with partial counts, and gets back the sums of those found more than once.
+    Within a slot 32 bits tell shingles apart; a rare mix-up changes the order
+    of shingles for all documents alike, and no result.
+    """
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(LEAST_BITS, (text_bytes // PART).bit_length())
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << bits)).cast("int")
+    dealt = docs.select("doc_id", "text", part.alias("part"))
+    short = lambda found: found >> np.uint64(32 - bits)  # the slot and 32 bits more, in the order of the hashes
+
+    def count(texts: pa.Table) -> pa.Table:
+        found = [shingles(text, size) for text in texts["text"].to_pylist()]
+        tokens, often = np.unique(short(np.concatenate(found)), return_counts=True)
+        slots, first = np.unique(tokens >> np.uint64(32), return_index=True)
+        return runs(slots, texts["part"][0].as_py(), first, tokens, often)
+
+    def add(found: pa.Table) -> pa.Table:
+        (tokens, sizes), (often, _) = numbers(found["tokens"]), numbers(found["often"])
+        _, kind = np.unique(tokens, return_inverse=True)
+        sums = np.bincount(kind, often)[kind]
+        shared = sums > 1
+        rows, first = np.unique(np.repeat(np.arange(len(sizes)), sizes)[shared], return_index=True)
+        return runs(found["slot"][0].as_py(), found["part"].to_numpy()[rows], first, tokens[shared], np.minimum(sums[shared], (1 << 32) - 1))
+
+    def choose(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        shared = shared.sort_by("slot")
+        (tokens, sizes), (often, _) = numbers(shared["tokens"]), numbers(shared["often"])
+        known = np.repeat(shared["slot"].to_numpy().astype(np.uint64) << np.uint64(32), sizes) | tokens
+        known, often = np.append(known, np.uint64((1 << 64) - 1)), np.append(often, np.uint32(1))  # every search ends at an entry
+        rows = []
+        for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"].to_pylist(), strict=True):
+            found = shingles(text, size)
+            a, b = (int(x.sum().astype(np.int64)) for x in (found, mixed(found)))
+            at = np.searchsorted(known, short(found))
+            count = np.where(known[at] == short(found), often[at], 1)
+            length = len(found) - least_overlap(len(found), percent) + 1
+            own = (None, None)
+            if doc_id is not None and len(found) and np.count_nonzero(count < 2) < length:
+                first = np.argsort(count, kind="stable")[:length]  # the sets are sorted, so ties go by hash
+                own = found.tobytes(), found[first][count[first] > 1].view(np.int64)
+            rows.append((doc_id, len(found), a, b, *own))
+        types = [pa.int64()] * 4 + [pa.binary(), pa.list_(pa.int64())]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["doc_id", "n", "h1", "h2", "shingles", "prefix"])
+
+    counted = "slot int, part int, tokens binary, often binary"
+    sums = dealt.groupBy("part").applyInArrow(count, counted).groupBy("slot").applyInArrow(add, counted)
+    # Both groupings by part shuffle the texts alike, so Spark shuffles them once.
+    return dealt.groupBy("part").cogroup(sums.groupBy("part")).applyInArrow(choose, "doc_id long, n long, h1 long, h2 long, shingles binary, prefix array<long>")
 
 
 def forest(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -200,13 +175,12 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     nothing, and rows without a doc_id have no group.  Of rows that repeat a
     doc_id with other texts, one stands for all.
     """
-    found = stored(summaries(docs, size), "shingle-summaries")
-    counts = docs.sparkSession.sparkContext.broadcast(corpus_counts(found))
-    all_ = found.filter("part is null").select("doc_id", "n", "h1", "h2")
+    found = stored(prefixes(docs, size, percent), "prefixes")
+    all_ = found.select("doc_id", "n", "h1", "h2")
     same = stored(all_.filter("n > 0").groupBy("n", "h1", "h2").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1"), "equal-sets")
     stands_for = stored(all_.join(same, ["n", "h1", "h2"]).select("doc_id", "first").filter("doc_id > first").groupBy("doc_id").agg(F.min("first").alias("first")), "copies")
 
-    kept = stored(prefixes(docs, size, percent, counts), "prefixes").join(stands_for.select("doc_id"), "doc_id", "left_anti")
+    kept = found.filter("prefix is not null").join(stands_for.select("doc_id"), "doc_id", "left_anti")
     tokens = kept.select("doc_id", F.explode("prefix").alias("token"))
     hubs = tokens.groupBy("token").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("last > hub").select("token", "hub")
     gathered = connected_components(tokens.join(stored(hubs, "hubs"), "token").select("doc_id", "hub"))

@@ -135,6 +135,18 @@ def test_near_copies(docs, empty, nameless, monkeypatch):
     assert nearcopies.near_copy_groups(nameless).count() == 2
 
 
+def test_prefixes_hold_the_rarest_shingles(docs, monkeypatch):
+    monkeypatch.setattr(nearcopies, "PART", 100)  # so that there are more parts than the least number
+    sets = {i: nearcopies.shingles(text, 5).tolist() for i, text in CORPUS.items()}
+    often = Counter(x for s in sets.values() for x in s)
+    expected = {}
+    for i, own in sets.items():
+        prefix = sorted(own, key=lambda x: (often[x], x))[: len(own) - -(-len(own) * 80 // 100) + 1]
+        expected[i] = {x for x in prefix if often[x] > 1}
+    found = {r.doc_id: {x % (1 << 64) for x in r.prefix or ()} for r in nearcopies.prefixes(docs, 5, 80).collect()}
+    assert found == expected and max(often.values()) > 3
+
+
 def test_repeated_passages(docs, empty, nameless):
     data = {i: (text or "").encode() for i, text in CORPUS.items()}
     often = Counter(t[k : k + 200] for t in data.values() for k in range(len(t) - 199))

@@ -39,8 +39,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return without(docs, nearcopies.near_copy_groups(docs.select("doc_id", "text")).filter("component_id <> doc_id"))
+    """Keep the last document of each group of near copies, as shared lines are left in the last one too."""
+    groups = stored(nearcopies.near_copy_groups(docs.select("doc_id", "text")), "near-copies")
+    last = groups.groupBy("component_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return without(docs, groups.join(stored(last, "last-copies"), "component_id").filter("doc_id < last"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -27,6 +27,14 @@ def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return columns.select(docs.columns)
 
 
+def one_row_each(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with one row, that of the longest text, for each doc_id that ``ids`` has more than once."""
+    repeated = stored(ids.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text")).alias("row")
+    rows = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest).select("row.*")
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(rows)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents with a toxicity score of one half or more."""
     sample = labelled_sample(docs, read(spark, folder, "labels", "doc_id", "toxic"), "toxic", most=16_000)
@@ -39,10 +47,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the last document of each group of near copies, as shared lines are left in the last one too."""
+    """Keep the last document of each group of near copies, as shared lines are left in the last one too.
+
+    Of rows that repeat a doc_id one stays; otherwise each would count as a
+    repeat of the other and lose its passages.
+    """
     groups = stored(nearcopies.near_copy_groups(docs.select("doc_id", "text")), "near-copies")
     last = groups.groupBy("component_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    return without(docs, groups.join(stored(last, "last-copies"), "component_id").filter("doc_id < last"))
+    kept = without(docs, groups.join(stored(last, "last-copies"), "component_id").filter("doc_id < last"))
+    return one_row_each(kept, groups)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

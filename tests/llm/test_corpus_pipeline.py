@@ -15,3 +15,12 @@ def test_a_shared_line_stays_in_one_document(spark):
         docs = stage(spark, docs, "")
     found = {r.doc_id: r.text for r in docs.collect()}
     assert found.keys() == {1, 2, 5} and [i for i, t in found.items() if line in t] == [5]
+
+
+def test_a_document_delivered_twice_keeps_its_text(spark, scratch):
+    rows = [(1, text_of("a")), (2, text_of("b")), (2, text_of("b")), (None, "no id"), (None, "no id"), (3, None), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    found = [(r.doc_id, r.length) for r in corpus_pipeline.run(spark, scratch).collect()]
+    assert sorted(i or 0 for i, _ in found) == [0, 0, 1, 2, 3]
+    assert all(n > 80 for i, n in found if i in (1, 2))

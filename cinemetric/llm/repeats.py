@@ -167,7 +167,17 @@ def settle(texts: DataFrame) -> DataFrame:
     return packed.repartition("token", "lane").mapInArrow(repeated, "doc_id long, start int, count int")
 
 
-def remove_repeats(docs: DataFrame, lane_size: int = 2_000) -> DataFrame:
+def outward(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span with the rest of any UTF-8 character that its edges split."""
+    inside = lambda at: at < len(data) and data[at] & 0xC0 == 0x80
+    while inside(start):
+        start -= 1
+    while inside(end):
+        end += 1
+    return start, end
+
+
+def remove_repeats(docs: DataFrame, lane_size: int = 2_000, whole_characters: bool = False) -> DataFrame:
     """Cut every byte out of the texts that a repeated string of ``LENGTH`` bytes covers.
 
     Takes doc_id (unique) and text.  Returns doc_id, text (binary: the bytes
@@ -176,6 +186,7 @@ def remove_repeats(docs: DataFrame, lane_size: int = 2_000) -> DataFrame:
     other columns of ``docs``, but for any of those names.  Strings are judged
     on the input, may overlap themselves and never cross documents.  A null
     text is empty; a row without a doc_id stays whole and is not compared.
+    With ``whole_characters``, characters that a span splits go as well.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_bytes", "n_removed", "spans")]
     marks = stored(compare_neighbours(suffixes(docs.filter("doc_id is not null"))), "suffixes")
@@ -202,7 +213,8 @@ def remove_repeats(docs: DataFrame, lane_size: int = 2_000) -> DataFrame:
                             own[-1]["end"] = max(end, own[-1]["end"])
                         else:
                             own.append({"start": start, "end": end})
-                    edges = [0, *(x for s in own for x in s.values()), len(data)]
+                    gone = [outward(data, **s) if whole_characters else (s["start"], s["end"]) for s in own]
+                    edges = [0, *(x for s in gone for x in s), len(data)]
                     texts.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                     sizes.append(len(data))
                     spans.append(own)

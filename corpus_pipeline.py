@@ -60,9 +60,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages of 200 bytes or more that occur elsewhere, with any character they split."""
-    cut = repeats.remove_repeats(docs)
-    text = F.replace(F.make_valid_utf8(F.col("text").cast("string")), F.lit("�"), F.lit(""))
-    return with_text(docs, cut.withColumn("text", text))
+    cut = repeats.remove_repeats(docs, whole_characters=True)
+    return with_text(docs, cut.withColumn("text", F.col("text").cast("string")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,3 +24,11 @@ def test_a_document_delivered_twice_keeps_its_text(spark, scratch):
     found = [(r.doc_id, r.length) for r in corpus_pipeline.run(spark, scratch).collect()]
     assert sorted(i or 0 for i, _ in found) == [0, 0, 1, 2, 3]
     assert all(n > 80 for i, n in found if i in (1, 2))
+
+
+def test_only_characters_split_by_a_cut_go(spark):
+    passage = text_of("p")  # the characters around it share a byte, which is cut with it
+    texts = {1: f"one é{passage}é 1", 2: f"two ©{passage}è 2", 3: "unreadable \ufffd from the start", 4: f"\ufffd {passage}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: "one  1", 2: "two  2", 3: texts[3], 4: "\ufffd "}

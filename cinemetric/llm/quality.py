@@ -19,11 +19,26 @@ from pyspark.sql import DataFrame
 
 BUCKETS = 1 << 17
 SIZE = 8
+LONG = 64  # bytes from which a word's n-grams are hashed together
+CRC = np.array([zlib.crc32(bytes([i ^ 0xFF])) ^ 0xFF000000 for i in range(256)], np.uint32)
 
 
-def subwords(word: str, previous: str = "") -> list[int]:
+def gram_hashes(data: bytes, n: int) -> np.ndarray:
+    """The CRC-32 of every run of ``n`` bytes."""
+    letters = np.frombuffer(data, np.uint8)
+    found = np.full(len(letters) - n + 1, 0xFFFFFFFF, np.uint32)
+    for i in range(n):
+        found = CRC[(found ^ letters[i : i + len(found)]) & 0xFF] ^ (found >> 8)
+    return ~found
+
+
+def subwords(word: str, previous: str = "") -> list[int] | np.ndarray:
     """Hash buckets of a word, its character 3- and 4-grams and, after an equal word, of the repetition."""
-    marked = f"<{word[:60]}>".encode("utf-8", "replace")
+    marked = f"<{word}>".encode("utf-8", "replace")
+    if len(marked) > LONG:  # scripts without spaces, encoded data
+        repeated = np.zeros(8 if word == previous else 0, np.int64)
+        whole = np.array([zlib.crc32(marked)], np.int64)
+        return np.concatenate([whole % BUCKETS, *(gram_hashes(marked, n).astype(np.int64) % BUCKETS for n in (3, 4)), repeated])
     grams = [marked, *(marked[i : i + n] for n in (3, 4) for i in range(len(marked) - n + 1))]
     return [zlib.crc32(g) % BUCKETS for g in grams] + [0] * (8 if word == previous else 0)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 
@@ -99,6 +100,15 @@ def test_quotation_weighs_less_than_address():
     assert score('he said "fool" to them', 2) < score("a fool is here", 1) < score("you are a fool", 3)
 
 
+def test_long_words_count_whole():
+    for word in ("x" * 80 + "end", "文字" * 50 + "終"):
+        data = f"<{word}>".encode()
+        grams = [data, *(data[i : i + n] for n in (3, 4) for i in range(len(data) - n + 1))]
+        expected = [zlib.crc32(g) % quality.BUCKETS for g in grams]
+        assert list(quality.subwords(word)) == expected and list(quality.subwords(word, word)) == expected + [0] * 8
+        assert sum(quality.document_buckets(word)[1]) > 0.999
+
+
 def test_quality_on_held_out_texts(spark):
     sample = sample_of(spark, "wonderfully", "%%%%%%%%%%%").filter("text <> ''")
     found = quality.classify(sample, sample.filter("doc_id % 3 <> 1")).join(sample, "doc_id").filter("doc_id % 3 = 1").collect()

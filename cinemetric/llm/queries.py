@@ -73,10 +73,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Length, repetition and target-likelihood verdict on all documents; labelled good ones are the target."""
+    """Length, repetition and target-likelihood verdict on all documents; all labelled good ones are the target."""
     docs = read(spark, folder, "documents", "doc_id", "text")
-    labels = read(spark, folder, "labels", "doc_id", "quality")
-    return rules.assess(docs, labelled_sample(docs, labels, "quality").filter("label = 1"))
+    good = read(spark, folder, "labels", "doc_id", "quality").filter(F.col("quality").cast("int") == 1)
+    return rules.assess(docs, docs.join(good, "doc_id", "left_semi"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

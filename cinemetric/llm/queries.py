@@ -7,14 +7,15 @@ the folder named by the environment variable TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm import bpe, linededup, nearcopies, nearest, packing, quality, repeats, rules, toxicity, warc
+from cinemetric.llm import bpe, linededup, nearcopies, nearest, packing, quality, repeats, rules, simhash, toxicity, vectorcodes, warc
 from cinemetric.llm.labelled import fold, labelled_sample
-from cinemetric.llm.store import read
+from cinemetric.llm.store import read, stored
 
 
 def tokenizer_file(name: str) -> str:
@@ -64,11 +65,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimal, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
+FINITE = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others, in units of 1/1024."""
-    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
-    vectors = read(spark, folder, "embeddings", "vec_id", "embedding").filter(finite).select("vec_id", scaled.alias("v"))
+    vectors = read(spark, folder, "embeddings", "vec_id", "embedding").filter(FINITE).select("vec_id", scaled.alias("v"))
     return nearest.top_products(vectors, vectors.filter("vec_id % 100 = 0"))
 
 
@@ -88,3 +91,23 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 200 bytes that occur elsewhere: sizes and digest of the bytes kept."""
     cut = repeats.remove_repeats(read(spark, folder, "documents", "doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings, in units of 1/256, as 16 codes of two hex digits, with errors per vector and per label."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = read(spark, folder, "embeddings", "vec_id", "label", "embedding").filter(FINITE)
+    codes, books = vectorcodes.compress(vectors.select("vec_id", "label", scaled.alias("v")))
+    codes = stored(codes, "codes")
+    errors = stored(codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    digits = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of three-word shingles differ in two bits or fewer."""
+    groups = simhash.near_copy_groups(read(spark, folder, "documents", "doc_id", "text"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -138,6 +138,8 @@ def find_runs(texts: list[np.ndarray], shortest: int) -> np.ndarray:
 
     found, built_for = [np.empty((0, 3), np.int64)], None
     for i, period in grid_pairs(words, starts, sizes, shortest):
+        inside = text_at[i] == text_at[i + period]  # equal words of two texts are no repeat
+        i, period = i[inside], period[inside]
         j = i + period
         after, before = few_equal(onward, i, j), few_equal(backward, len(words) - i, len(words) - j)
         long_enough = lambda: after + before + period >= np.maximum(shortest, 2 * period)

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from cinemetric.llm import periodic
 
 
@@ -50,6 +52,13 @@ def test_runs_equal_brute_force(spark):
     assert [tuple(r) for r in by_id[len(texts) - 1].runs] == [(0, 30_000, 1)]
 
 
+def test_a_passage_that_ends_one_text_and_starts_the_next_is_no_run():
+    passage, rest = np.arange(50), np.arange(100, 160)
+    for shift in range(50):
+        other = np.arange(200, 200 + shift)
+        assert not len(periodic.find_runs([other, np.append(rest, passage), np.append(passage, rest + 100)], 12))
+
+
 def test_report_names_the_first_of_the_longest_runs(spark):
     text = "a b " * 10 + "x " + "c d e f g " * 4 + "y"
     docs = spark.createDataFrame([(1, text), (2, "no run here")], "doc_id long, text string")

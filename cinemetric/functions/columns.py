@@ -129,6 +129,11 @@ def quality_tier(mae: Column) -> Column:
     return F.when(mae <= 0.5, "good").when(mae <= 1.0, "fair").otherwise("poor")
 
 
+def finite(x: Column) -> Column:
+    """Whether a double is a number other than infinity (NULL stays NULL)."""
+    return ~F.isnan(x) & (F.abs(x) != float("inf"))
+
+
 def r(x: Column, places: int) -> Column:
     """Half-up rounding to ``places`` decimals, as a double."""
     return F.round(x, places).cast("double")

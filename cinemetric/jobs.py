@@ -25,6 +25,8 @@ from cinemetric.plans import (
     reports,
     silver,
     similarity,
+    timing,
+    titles,
 )
 from cinemetric.session import lake_root, prepare_session
 from cinemetric.sources.feeds import FEEDS, read_bronze
@@ -551,3 +553,21 @@ def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 def elicitation_set_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Movies offered under several strategies in the same month."""
     return audits.elicitation_set_conflicts(Inputs(spark, folder).elicitation())
+
+
+def movie_score_when_recommended(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recommendation with its movie's rating count and mean at that moment."""
+    src = Inputs(spark, folder)
+    return timing.movie_score_when_recommended(src.recommendations(), src.ratings())
+
+
+def time_to_rating_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of recommendations rated, by days since, with those not yet rated as open."""
+    src = Inputs(spark, folder)
+    landed = src.raw("rating_history").select("load_ts").unionByName(src.raw("additional_ratings").select("load_ts"))
+    return timing.time_to_rating_curve(src.recommendations(), src.ratings(), landed)
+
+
+def duplicate_catalogue_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of movie ids that are probably the same film."""
+    return titles.duplicate_catalogue_titles(Inputs(spark, folder).movies())

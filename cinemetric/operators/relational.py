@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinemetric.session import shared_dir
 from cinemetric.sources.feeds import RESCUE_COL
 
 
@@ -35,6 +36,24 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
 
 
+def numbered(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Add ``name``: 1, 2, ... in the given order, without gaps and without gathering all rows in one task.
+
+    Rows are range-partitioned and numbered within their partitions; the counts
+    of earlier partitions, one row each, are added.
+    """
+    shared_dir(df.sparkSession)
+    # The checkpoint fixes which partition each row is in.
+    ranged = (
+        df.repartitionByRange(*order).sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    )
+    parts = ranged.groupBy("_part").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+    earlier = F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = F.broadcast(parts.select("_part", (earlier - F.col("_first") + 1).alias("_start")))
+    return ranged.join(starts, "_part").withColumn(name, F.col("_row") + F.col("_start")).select(*df.columns, name)
+
+
 def tagged(df: DataFrame, column: str, tag: str) -> DataFrame:
     """Add a constant column recording where the rows came from."""
     return df.withColumn(column, F.lit(tag))

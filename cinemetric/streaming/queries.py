@@ -44,6 +44,15 @@ def _replace(out: str):
     return write
 
 
+def add_batches(stream: DataFrame, name: str, checkpoint: str, table: str, result) -> None:
+    """Write ``result`` of each micro-batch to its own partition of ``table``, which a retry overwrites."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        result(batch).write.mode("overwrite").parquet(f"{table}/{BATCH_COL}={batch_id}")
+
+    _run(stream, name, checkpoint, write, "append")
+
+
 def rating_stream(
     spark: SparkSession, history_dir: str, additional_dir: str, max_files: int | None = FILES_PER_BATCH
 ) -> DataFrame:
@@ -106,11 +115,15 @@ def read_upserted_beliefs(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(stored, ["user_id", "movie_id"], silver.LATEST_BELIEF_ORDER)
 
 
-# Follow-up window after a recommendation (30 days) and the largest gap in
-# landing time between a recommendation's file and a rating's file that the
-# join still pairs (it bounds the state kept on both sides).
-FOLLOWUP_SECONDS = 2_592_000
-MAX_FILE_GAP = "730 days"
+FOLLOWUP_SECONDS = 2_592_000  # 30 days
+
+
+def _follows(recs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Recommendations with the ratings that the same user gave the movie within ``FOLLOWUP_SECONDS``."""
+    recs = recs.select("user_id", "movie_id", F.col("at").alias("recommended_at"), F.col("value").alias("predicted_rating"))
+    rates = rates.select("user_id", "movie_id", F.col("at").alias("rated_at"), F.col("value").alias("rating"))
+    waited = F.unix_micros("rated_at") - F.unix_micros("recommended_at")
+    return recs.join(rates, ["user_id", "movie_id"]).where(waited.between(0, FOLLOWUP_SECONDS * 1_000_000))
 
 
 def stream_recommendation_followup(
@@ -120,62 +133,32 @@ def stream_recommendation_followup(
     additional_dir: str,
     out: str,
     checkpoint: str,
-    max_file_gap: str = MAX_FILE_GAP,
 ) -> DataFrame:
-    """Stream-to-stream join of recommendations with ratings within 30 days.
-
-    Pairs share user and movie, and the rating time lies in the 30 days from
-    the recommendation.  Watermarks are on file landing time, not event
-    time: a late file's rows are still paired (event-time watermarks would
-    drop them), and state on each side is evicted once the other side's
-    files have landed more than ``max_file_gap`` later.  Each micro-batch's
-    pairs go to their own partition, rewritten on retry, so a restart
-    repeats no pair.
+    """Recommendations joined with the ratings that followed within 30 days, as both stream in.
+
+    The files of a pair may land in any order and any time apart, so no row may
+    be forgotten.  Instead of join state that grows for good, each micro-batch
+    stores its rows under ``out``/rows and joins them with each other and with
+    the other side's rows of earlier batches.  Rows and pairs of a batch have
+    partitions of their own, rewritten on retry, so a restart repeats no pair.
     """
-    recs = (
-        silver.clean_recommendations(read_bronze_stream(spark, "recommendations", recommendations_dir), ["load_ts"])
-        .where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("recommended_at").isNotNull())
-        .withColumnRenamed("load_ts", "_rec_landed")
-        .withWatermark("_rec_landed", max_file_gap)
-    )
-    rates = (
-        silver.clean_ratings(
-            read_bronze_stream(spark, "rating_history", history_dir),
-            read_bronze_stream(spark, "additional_ratings", additional_dir),
-            ["load_ts"],
-        )
-        .where(F.col("rated_at").isNotNull())
-        .select(
-            F.col("user_id").alias("_user"),
-            F.col("movie_id").alias("_movie"),
-            "rated_at",
-            "rating",
-            F.col("load_ts").alias("_rate_landed"),
-        )
-        .withWatermark("_rate_landed", max_file_gap)
-    )
-    start = F.unix_micros(F.col("recommended_at"))
-    rated = F.unix_micros(F.col("rated_at"))
-    gap = F.expr(f"INTERVAL {max_file_gap}")
-    cond = (
-        (F.col("user_id") == F.col("_user"))
-        & (F.col("movie_id") == F.col("_movie"))
-        & (rated >= start)
-        & (rated <= start + F.lit(FOLLOWUP_SECONDS * 1_000_000))
-        & (F.col("_rate_landed") >= F.col("_rec_landed") - gap)
-        & (F.col("_rate_landed") <= F.col("_rec_landed") + gap)
-    )
-    pairs = recs.join(rates, cond, "inner").select(
-        "user_id", "movie_id", "recommended_at", "predicted_rating", "rated_at", "rating"
+    event = lambda rows, shown, at, value: rows.select("user_id", "movie_id", F.col(at).alias("at"), F.col(value).alias("value"), F.lit(shown).alias("shown"))
+    recs = silver.clean_recommendations(read_bronze_stream(spark, "recommendations", recommendations_dir))
+    both = event(recs, True, "recommended_at", "predicted_rating").unionByName(
+        event(rating_stream(spark, history_dir, additional_dir), False, "rated_at", "rating")
     )
+    known = both.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("at").isNotNull())
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COL}={batch_id}")
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/rows/{BATCH_COL}={batch_id}")
+        rows = spark.read.parquet(f"{out}/rows")
+        new, earlier = rows.where(F.col(BATCH_COL) == batch_id), rows.where(F.col(BATCH_COL) < batch_id)
+        upto = rows.where(F.col(BATCH_COL) <= batch_id)
+        pairs = _follows(new.where("shown"), upto.where("not shown")).unionByName(_follows(earlier.where("shown"), new.where("not shown")))
+        pairs.write.mode("overwrite").parquet(f"{out}/pairs/{BATCH_COL}={batch_id}")
 
-    _run(pairs, "recommendation_followup", checkpoint, append, "append")
-    return spark.read.parquet(out).select(
-        "user_id", "movie_id", "recommended_at", "predicted_rating", "rated_at", "rating"
-    )
+    _run(known, "recommendation_followup", checkpoint, pair, "append")
+    return spark.read.parquet(f"{out}/pairs").select("user_id", "movie_id", "recommended_at", "predicted_rating", "rated_at", "rating")
 
 
 def stream_rating_counts_with_watermark(
@@ -214,8 +197,6 @@ def stream_rating_counts_with_watermark(
     return spark.read.parquet(out).select("window_start", "window_end", "n_ratings")
 
 
-
-
 # Reference SQL (DuckDB) of the final results, which equal batch queries ------
 
 STREAM_DAILY_RATING_COUNTS_SQL = silver.SILVER_CTES_SQL + """

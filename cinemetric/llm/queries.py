@@ -79,7 +79,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Length, repetition and target-likelihood verdict on all documents; all labelled good ones are the target."""
     docs = read(spark, folder, "documents", "doc_id", "text")
     good = read(spark, folder, "labels", "doc_id", "quality").filter(F.col("quality").cast("int") == 1)
-    return rules.assess(docs, docs.join(good, "doc_id", "left_semi"))
+    return rules.assess(docs, good)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

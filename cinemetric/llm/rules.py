@@ -75,9 +75,14 @@ def word_buckets(docs: DataFrame) -> DataFrame:
 
 
 def target_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Log ratio of trusted to corpus frequency for every hash bucket in use: bucket, weight."""
-    counts = lambda d, name: word_buckets(d.select("text")).groupBy("bucket").agg(F.count("*").alias(name))
-    both = stored(counts(docs, "raw").join(counts(trusted, "target"), "bucket", "full").na.fill(0), "bucket-counts")
+    """Log ratio of trusted to corpus frequency for every hash bucket in use: bucket, weight.
+
+    The texts are joined with the ids of ``trusted`` by a shuffle at every size,
+    so a larger corpus changes nothing but the amounts, and are counted once for both.
+    """
+    ids = trusted.select("doc_id").filter("doc_id is not null").distinct().withColumn("_trusted", F.lit(1)).hint("shuffle_hash")
+    flagged = docs.select("doc_id", "text").join(ids, "doc_id", "left").select("text", "_trusted")
+    both = stored(word_buckets(flagged).groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target")), "bucket-counts")
     raws, targets = both.agg(F.sum("raw"), F.sum("target")).first()
     share = lambda n, of: (F.col(n) + 0.5) / ((of or 0) + 0.5 * BUCKETS)
     return both.select("bucket", F.log(share("target", targets) / share("raw", raws)).alias("weight"))
@@ -86,6 +91,7 @@ def target_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def assess(docs: DataFrame, trusted: DataFrame, threshold: float = -0.1, least_words: int = 20, most_repeated: int = 30) -> DataFrame:
     """The verdict on every document of ``docs`` (doc_id, text; ids unique).
 
+    ``trusted`` names the good ones among them by doc_id.
     Columns: those of ``text_statistics``, base_failed (fewer than
     ``least_words`` words, or over ``most_repeated`` percent of them repeated),
     target_ratio (mean log ratio of its words and pairs; null without words)

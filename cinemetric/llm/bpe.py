@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import json
-import unicodedata
 from array import array
 from collections.abc import Iterator
 
@@ -20,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from cinemetric.llm.tokens import byte_alphabet
 
@@ -115,6 +115,7 @@ class WordTokenizer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        self.rules = Tokenizer.from_file(path)
         model = spec["model"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -137,9 +138,12 @@ class WordTokenizer:
     def encode_chunk(self, chunk: str) -> bytes:
         if "<" in chunk and len(parts := self.special_pattern.split(chunk)) > 1:
             return b"".join(array("i", [self.special[p]]).tobytes() if p in self.special else self.encode_chunk(p) for p in parts)
-        # Lower case letter by letter: a final sigma is not a letter of its own.
-        lower = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        if lower.isalpha() and lower.isascii():
+        if not chunk.isascii():
+            # The file's own rules, as their tables of letters and marks are those the ids were made with.
+            pieces = self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(chunk))
+            return b"".join(array("i", self.encoder.encode(piece)).tobytes() for piece, _ in pieces)
+        lower = chunk.lower()
+        if lower.isalpha():
             return self.word_ids[lower]
         return b"".join(map(self.word_ids.__getitem__, self.words.findall(lower)))
 

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 
 import tiktoken
 
 SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# The pattern ends a token before the last white space of a run, but can't look back over a very long one.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}(?=[\S\x1c-\x1f])")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -32,7 +35,9 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        ends = [found.end() - 1 for found in LONG_SPACE.finditer(text)] if len(text) > 10_000 else []
+        parts = [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)], strict=True)]
+        return b"".join(self.encoding.encode_to_numpy(part, allowed_special="all").astype("<u4").tobytes() for part in parts)
 
 
 @functools.lru_cache(maxsize=2)

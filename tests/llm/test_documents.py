@@ -178,6 +178,20 @@ def test_tokenizers_on_odd_texts(files):
             assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_tokenizers_on_all_characters(files):
+    known = [chr(c) for c in [*range(0x32400), *range(0xE0000, 0xE0200)] if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(known), " ".join(f"a{c}b" for c in known), *(" ".join(c + mark for c in known) for mark in "\u0301\u0eba\u0c3c\u0327")]
+    library, own = Tokenizer.from_file(files["word_bpe_49k.json"]), bpe.word_tokenizer(files["word_bpe_49k.json"])
+    for text in texts:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_very_long_white_space(files):
+    library, own = Tokenizer.from_file(files["byte_bpe_50k.json"]), tokens.byte_tokenizer(files["byte_bpe_50k.json"])
+    for text in (" " * 1_500_000 + "a", "b" + "\n \u2003" * 500_000 + "1", "\n" * 30_000 + "\x1c" + " " * 30_000):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_rules(docs, empty, spark):
     junk = spark.createDataFrame([(500 + i, " ".join(f"zz{k}%%%" for k in range(i, i + 40)), 1, "a") for i in range(20)], SCHEMA)
     trusted = docs.filter("doc_id < 40")

@@ -24,9 +24,11 @@ from cinemetric.plans import (
     recommendations,
     reports,
     silver,
+    shifts,
     similarity,
     timing,
     titles,
+    together,
 )
 from cinemetric.session import lake_root, prepare_session
 from cinemetric.sources.feeds import FEEDS, read_bronze
@@ -571,3 +573,13 @@ def time_to_rating_curve(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_catalogue_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of movie ids that are probably the same film."""
     return titles.duplicate_catalogue_titles(Inputs(spark, folder).movies())
+
+
+def accuracy_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of survey months with one level of recommender error, per movie."""
+    return shifts.accuracy_change_points(Inputs(spark, folder).latest())
+
+
+def movies_liked_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of movies that at least a twentieth of all users like in full."""
+    return together.movies_liked_together(ratings.training_ratings(Inputs(spark, folder).latest_ratings()))

@@ -15,6 +15,7 @@ from cinemetric.plans import (
     activity,
     audits,
     beliefs,
+    comparisons,
     dimension,
     gold,
     layers,
@@ -31,7 +32,7 @@ from cinemetric.plans import (
     together,
 )
 from cinemetric.session import lake_root, prepare_session
-from cinemetric.sources.feeds import FEEDS, read_bronze
+from cinemetric.sources.feeds import FEEDS, bronze_state, read_bronze
 from cinemetric.streaming import incremental
 from cinemetric.sources.tables import write_and_read
 
@@ -479,11 +480,9 @@ def _table(spark: SparkSession, folder: str, job: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All 38 declared rules evaluated on the silver and gold outputs."""
+    """All 38 declared rules on the stored silver and gold tables, which are rebuilt first if bronze has changed."""
     src = Inputs(spark, folder)
-    layers.build_silver(src.raw, src.root())
-    layers.build_gold(src.spark, src.root())
-    return quality.quality_report(layers.built_tables(src.spark, src.root()))
+    return quality.quality_report(layers.current_tables(src.spark, src.raw, src.root(), bronze_state(src.spark, folder)))
 
 
 def check_not_null(spark: SparkSession, folder: str, table: str = "clean_ratings", column: str = "rated_at") -> DataFrame:
@@ -583,3 +582,14 @@ def accuracy_change_points(spark: SparkSession, folder: str) -> DataFrame:
 def movies_liked_together(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of movies that at least a twentieth of all users like in full."""
     return together.movies_liked_together(ratings.training_ratings(Inputs(spark, folder).latest_ratings()))
+
+
+def strategy_error_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the recommender's error differs between selection strategies by more than chance."""
+    return comparisons.strategy_error_differences(Inputs(spark, folder).latest())
+
+
+def recommendation_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how much of the catalogue was recommended and how unevenly."""
+    src = Inputs(spark, folder)
+    return comparisons.recommendation_concentration(src.recommendations(), src.movies())

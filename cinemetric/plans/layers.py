@@ -18,7 +18,7 @@ from cinemetric.operators.relational import union_all
 from cinemetric.plans import gold, silver
 from cinemetric.plans.gold import GOLD_CTES_SQL
 from cinemetric.plans.silver import SILVER_CTES_SQL
-from cinemetric.sources.tables import read_table, write_and_read
+from cinemetric.sources.tables import read_table, write_and_read, write_table
 
 SILVER_TABLES = ["clean_movies", "clean_ratings", "clean_beliefs", "clean_elicitation_set", "clean_recommendations"]
 MART_TABLES = ["genre_ratings", "system_vs_actual", "user_belief_accuracy", "elicitation_source_summary"]
@@ -85,6 +85,23 @@ def built_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
+def current_tables(spark: SparkSession, raw: Callable[[str], DataFrame], root: str, state: str) -> dict[str, DataFrame]:
+    """The stored silver and gold tables under ``root``, rebuilt first unless they were built from ``state``.
+
+    ``state`` describes the bronze files.  It is stored after a complete build, so one
+    that stopped midway is done again.
+    """
+    try:
+        built_from = read_table(spark, root, "work", "built_from").first()["state"]
+    except FileNotFoundError:
+        built_from = None
+    if built_from != state:
+        build_silver(raw, root)
+        build_gold(spark, root)
+        write_table(spark.range(1).select(F.lit(state).alias("state")), root, "work", "built_from")
+    return built_tables(spark, root)
+
+
 def unstored_tables(raw: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     """Silver and gold tables as plans over the bronze feeds, nothing stored."""
     tables = silver_frames(raw)

@@ -8,6 +8,7 @@ file lineage columns ``file_name``, ``file_path`` and ``load_ts``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RESCUE_COL = "_rescued_data"
@@ -71,3 +72,12 @@ def bronze_schema(feed: str) -> T.StructType:
 def read_bronze(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Read the stored bronze table of one feed from ``folder/<feed>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{feed}.parquet")
+
+
+def bronze_state(spark: SparkSession, folder: str) -> str:
+    """A text that changes whenever a file of the bronze tables in ``folder`` is added, removed or rewritten."""
+    paths = [f"{folder.rstrip('/')}/{feed}.parquet" for feed in FEEDS]
+    # Without the content column Spark lists the files and reads none of them.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select("path", "length", "modificationTime")
+    found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))).first()
+    return f"{found[0]} {found[1]}"

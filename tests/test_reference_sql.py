@@ -3,7 +3,7 @@
 import pytest
 
 from cinemetric import jobs
-from cinemetric.plans import activity, audits, beliefs, dimension, gold, layers, ratings, recommendations, reports, silver
+from cinemetric.plans import activity, audits, beliefs, comparisons, dimension, gold, layers, ratings, recommendations, reports, silver
 from oracle import differences, duck_connection
 
 CASES = [
@@ -70,6 +70,8 @@ CASES = [
     (jobs.system_bias_trend_by_genre, beliefs.SYSTEM_BIAS_TREND_BY_GENRE_SQL),
     (jobs.user_retention, activity.USER_RETENTION_SQL),
     (jobs.survey_rating_agreement, activity.SURVEY_RATING_AGREEMENT_SQL),
+    (jobs.strategy_error_differences, comparisons.STRATEGY_ERROR_DIFFERENCES_SQL),
+    (jobs.recommendation_concentration, comparisons.RECOMMENDATION_CONCENTRATION_SQL),
 ]
 
 

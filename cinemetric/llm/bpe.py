@@ -47,7 +47,7 @@ class WordEncoder:
         for token, i in self.ids.items():
             self.automaton.add_word(token, i)
         self.automaton.make_automaton()
-        self.apart = functools.lru_cache(1 << 20)(self.stay_apart)
+        self.apart = functools.lru_cache(1 << 18)(self.stay_apart)
         self.shorter = functools.lru_cache(1 << 17)(self.longest_prefix)
 
     def edge(self, token: int, side: int) -> list[tuple[int, int, int]]:
@@ -99,7 +99,7 @@ class WordEncoder:
 class Remembered(dict):
     """What ``compute`` gives for a text, kept for the first ``most`` short texts."""
 
-    def __init__(self, compute, most: int = 500_000):
+    def __init__(self, compute, most: int = 200_000):
         self.compute, self.most = compute, most
 
     def __missing__(self, text: str):
@@ -125,10 +125,6 @@ class WordTokenizer:
         self.words = regex.compile(WORD_PATTERN)
         self.word_ids = Remembered(self.encode_word)
         self.chunks = Remembered(self.encode_chunk)
-        by_id = {i: token for token, i in (words | self.special).items()}
-        tokens = [(by_id.get(i, "") + " ").encode() for i in range(max(by_id) + 1)]
-        self.table = np.frombuffer(b"".join(tokens), np.uint8)
-        self.offsets = np.cumsum([0, *map(len, tokens)])
 
     def encode_word(self, word: str) -> bytes:
         if not (word.isascii() and word.isalnum()):
@@ -150,6 +146,18 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
 
+
+class TokenTexts:
+    """The texts of all tokens of a file, one after the other."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        by_id = {i: token for token, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        tokens = [(by_id.get(i, "") + " ").encode() for i in range(max(by_id) + 1)]
+        self.table = np.frombuffer(b"".join(tokens), np.uint8)
+        self.offsets = np.cumsum([0, *map(len, tokens)])
+
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' texts side by side with single spaces, special ones included."""
         if not len(ids):
@@ -165,6 +173,12 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+@functools.lru_cache(maxsize=2)
+def token_texts(path: str) -> TokenTexts:
+    """One table per file and Python process."""
+    return TokenTexts(path)
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token ids of whole texts: doc_id, ids (array of int); a null or empty text has none."""
 
@@ -185,7 +199,7 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
     """Adds ``text`` to rows of doc_id and ids; null ids have an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = word_tokenizer(tokenizer)
+        own = token_texts(tokenizer)
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions import columns as C
+from cinemetric.operators.relational import numbered
 from cinemetric.plans.gold import seen_with, system_error_rows
 from cinemetric.session import shared_dir
 
@@ -142,7 +143,7 @@ def recommend_movies(training: DataFrame, ratings: DataFrame, k: int = 10) -> Da
     mu = model.where(F.col("entity") == "global").first()["bias"]
     movies = model.where(F.col("entity") == "movie").select(F.col("id").alias("movie_id"), F.col("bias").alias("_bi"))
     users = model.where(F.col("entity") == "user").select(F.col("id").alias("user_id"), F.col("bias").alias("_bu"))
-    place = _cut(movies.withColumn("_place", F.row_number().over(Window.orderBy(F.desc("_bi"), "movie_id"))))  # the catalogue, a row per movie
+    place = _cut(numbered(movies, "_place", F.desc("_bi"), F.asc("movie_id")))
     rated = ratings.select("user_id", "movie_id").distinct().join(place.select("movie_id", "_place"), "movie_id")
     before = F.col("_place") - F.row_number().over(Window.partitionBy("user_id").orderBy("_place"))  # unrated places above
     near = rated.select("user_id", before.alias("_above")).where(F.col("_above") < k)

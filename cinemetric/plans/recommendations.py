@@ -1,15 +1,13 @@
 """Recommendation log against the ratings users gave afterwards.
 
 Recommendations and ratings meet on (user, movie), a key whose groups stay
-small even for the hot movie, because the user varies.  Time windows are
-extra join conditions on top of that equi-join, never a cross join.
-Repeated recommendation rows are collapsed to one row with a multiplicity
-before the join, so copies do not multiply the joined rows.
+small even for the hot movie, because the user varies.  Repeated rows are
+collapsed to one with a multiplicity first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions import columns as C
@@ -20,12 +18,9 @@ from cinemetric.plans.silver import sql_round as _r
 FOLLOWUP_SECONDS = 2_592_000
 
 
-def _timed_recommendations(recs: DataFrame, *extra: str) -> DataFrame:
-    keys = ["user_id", "movie_id", "recommended_at", *extra]
-    cond = F.lit(True)
-    for column in keys:
-        cond = cond & F.col(column).isNotNull()
-    return recs.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+def _known(rows: DataFrame, at: str) -> DataFrame:
+    """Rows with both ids and a time."""
+    return rows.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col(at).isNotNull())
 
 
 def _timed_ratings(ratings: DataFrame) -> DataFrame:
@@ -33,65 +28,51 @@ def _timed_ratings(ratings: DataFrame) -> DataFrame:
 
     Only the lowest rating at a given time can matter to the matching below,
     so copies and same-second re-ratings collapse first (map-side), and a
-    heavily repeated rating never reaches the join as more than one row.
+    heavily repeated rating never reaches the matching as more than one row.
     """
     return (
-        ratings.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull())
+        _known(ratings, "rated_at")
         .groupBy(F.col("user_id").alias("_user"), F.col("movie_id").alias("_movie"), "rated_at")
         .agg(F.min("rating").alias("rating"))
     )
 
 
-def recommendation_followup(recs: DataFrame, ratings: DataFrame, window_seconds: int = FOLLOWUP_SECONDS) -> DataFrame:
-    """Share of recommendations the user rated within the window, per month."""
-    rk = _timed_recommendations(recs)
-    rt = _timed_ratings(ratings)
-    start = F.unix_micros(F.col("recommended_at"))
-    rated = F.unix_micros(F.col("rated_at"))
-    cond = (
-        (rk["user_id"] == rt["_user"])
-        & (rk["movie_id"] == rt["_movie"])
-        & (rated >= start)
-        & (rated <= start + F.lit(window_seconds * 1_000_000))
+def _with_next_rating(recs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Recommendations with the user's next rating of the movie, if any: recommended_at, predicted_rating, copies, next.
+
+    ``next`` holds at (microseconds) and rating, the lower one at equal times.
+    Both sides meet in a window over time instead of a join, and repeated rows
+    travel as one.
+    """
+    shown = _known(recs, "recommended_at").select(
+        "user_id", "movie_id", F.unix_micros("recommended_at").alias("at"), "recommended_at", "predicted_rating", F.lit(None).cast("double").alias("rating")
     )
-    followed = rk.join(rt, cond, "left_semi").select(
-        "user_id", "movie_id", "recommended_at", F.lit(1).alias("_followed")
+    rated = _known(ratings, "rated_at").select(
+        "user_id", "movie_id", F.unix_micros("rated_at").alias("at"), F.lit(None).cast("timestamp").alias("recommended_at"), F.lit(None).cast("double").alias("predicted_rating"), "rating"
     )
-    flagged = rk.join(followed, ["user_id", "movie_id", "recommended_at"], "left")
-    copies = F.col("_copies")
-    out = flagged.groupBy(C.utc_month(F.col("recommended_at")).alias("month")).agg(
-        F.sum(copies).alias("n_recommendations"),
-        F.coalesce(F.sum(F.when(F.col("_followed").isNotNull(), copies)), F.lit(0)).alias("n_followed"),
+    events = shown.unionByName(rated)
+    both = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies"))
+    onward = Window.partitionBy("user_id", "movie_id").orderBy("at").rangeBetween(0, Window.unboundedFollowing)
+    following = F.min(F.when(F.col("recommended_at").isNull(), F.struct("at", "rating"))).over(onward)
+    return both.withColumn("next", following).where(F.col("recommended_at").isNotNull())
+
+
+def recommendation_followup(recs: DataFrame, ratings: DataFrame, window_seconds: int = FOLLOWUP_SECONDS) -> DataFrame:
+    """Share of recommendations the user rated within the window, per month."""
+    in_time = F.col("next.at") - F.col("at") <= window_seconds * 1_000_000
+    out = _with_next_rating(recs, ratings).groupBy(C.utc_month(F.col("recommended_at")).alias("month")).agg(
+        F.sum("copies").alias("n_recommendations"), F.coalesce(F.sum(F.when(in_time, F.col("copies"))), F.lit(0)).alias("n_followed")
     )
     return out.withColumn("follow_rate", C.ratio(F.col("n_followed"), F.col("n_recommendations")))
 
 
 def recommendation_error(recs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Error and bias of logged scores against the user's next rating of the movie.
-
-    Each recommendation pairs with the earliest rating at or after it (the
-    lower rating at equal times); unpaired ones drop out.
-    """
-    rk = _timed_recommendations(recs, "predicted_rating")
-    rt = _timed_ratings(ratings)
-    cond = (
-        (rk["user_id"] == rt["_user"])
-        & (rk["movie_id"] == rt["_movie"])
-        & (rt["rated_at"] >= rk["recommended_at"])
-    )
-    keys = ["user_id", "movie_id", "recommended_at", "predicted_rating", "_copies"]
-    paired = (
-        rk.join(rt, cond, "inner")
-        .groupBy(*keys)
-        .agg(F.min(F.struct("rated_at", "rating")).alias("_next"))
-    )
-    d = F.col("predicted_rating") - F.col("_next.rating")
-    copies = F.col("_copies")
+    """Error and bias of logged scores against the user's next rating of the movie; unrated ones drop out."""
+    paired = _with_next_rating(recs, ratings).where(F.col("predicted_rating").isNotNull() & F.col("next").isNotNull())
+    d, copies = F.col("predicted_rating") - F.col("next.rating"), F.col("copies")
     n = F.sum(copies)
     out = paired.groupBy(C.utc_month(F.col("recommended_at")).alias("month")).agg(
-        n.alias("n_pairs"),
-        (F.sum(F.abs(d) * copies) / n).alias("_mae"),
-        (F.sum(d * copies) / n).alias("_bias"),
+        n.alias("n_pairs"), (F.sum(F.abs(d) * copies) / n).alias("_mae"), (F.sum(d * copies) / n).alias("_bias")
     )
     return out.select("month", "n_pairs", C.r(F.col("_mae"), 4).alias("mae"), C.r(F.col("_bias"), 4).alias("mean_bias"))
 

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from cinemetric.operators.relational import numbered
 from cinemetric.plans import taste
 
@@ -38,3 +40,25 @@ def test_numbers_follow_the_order_without_gaps(spark):
     rows = numbered(spark.createDataFrame(values, "a int, b int").repartition(6), "n", "a").collect()
     assert sorted((r.n, r.a) for r in rows) == [(i + 1, i) for i in range(1000)]
     assert numbered(spark.createDataFrame([], "a int"), "n", "a").count() == 0
+
+
+def test_movies_out_of_reach_are_not_scored(monkeypatch):
+    monkeypatch.setattr(taste, "COLUMNS", 16)
+    rng = np.random.default_rng(4)
+    users, movies = rng.normal(size=(30, 3)), rng.normal(size=(2_000, 3))
+    movies[64:] *= 1e-3  # these can reach no list
+    ids, levels = rng.permutation(2_000), np.zeros(2_000)
+    row, rated = np.repeat(np.arange(30), 8), rng.integers(0, 64, 240)
+    scores = users @ movies.T
+    scores[row, rated] = -np.inf
+    products = []
+
+    class Watched(np.ndarray):
+        def __matmul__(self, other):
+            products.append(other.shape[1])
+            return np.asarray(self) @ np.asarray(other)
+
+    user, movie, score = taste._best(users.view(Watched), movies, levels, ids, row, rated, 10)
+    order = np.argsort(-scores, axis=1)[:, :10]
+    assert np.array_equal(np.asarray(movie).reshape(30, 10), ids[order]) and np.allclose(np.asarray(score), np.sort(-scores, axis=1)[:, :10].ravel() * -1)
+    assert sum(products) < 200

@@ -34,19 +34,22 @@ def close_titles(titles: DataFrame) -> DataFrame:
         .withColumn("piece", F.expr("substring(text, cast(place + 1 as int), cast((i + 1) * size div (edits + 1) - place as int))"))
         .select("year_movie", "piece", F.col("text").alias("other_text"), F.col("size").alias("other_size"), "edits", "i", "place")
     )
-    # With one edit per five letters a piece has two to five of them.
+    # With one edit per five letters a piece has two to five of them, and three or four at least if the title is long.
+    sizes = f"sequence(fewest, least({LETTERS_PER_EDIT}, size - at))"
     shorter = (
-        sized.where("size > 1")
-        .withColumn("at", F.explode(F.expr("sequence(0, size - 2)")))
-        .withColumn("letters", F.explode(F.expr(f"sequence(2, least({LETTERS_PER_EDIT}, size - at))")))
+        sized.where("size > 1").withColumn("fewest", F.expr("case when size >= 20 then 4 when size >= 10 then 3 else 2 end"))
+        .withColumn("at", F.explode(F.expr("sequence(0, size - fewest)")))
+        .withColumn("letters", F.explode(F.expr(sizes)))
         .select("year_movie", F.expr("substring(text, at + 1, letters)").alias("piece"), "text", "size", "at")
     )
     # Of the pieces that survive, one has at most i edits before it and edits - i after it.
     near = """size <= other_size and other_size - size <= edits and (size < other_size or text < other_text)
               and abs(at - place) <= i and abs((size - at) - (other_size - place)) <= edits - i"""
-    distance = F.levenshtein("text", "other_text")
-    met = shorter.join(longer, ["year_movie", "piece"]).where(near).select("year_movie", "text", "other_text", "edits").distinct()
-    return met.withColumn("distance", distance).where("distance <= edits").select("year_movie", "text", "other_text", "distance")
+    # Pieces are many times the titles they come from, which the planner does not foresee: never broadcast them.
+    met = shorter.hint("merge").join(longer, ["year_movie", "piece"]).where(near)
+    # Few of the titles that meet are close, so distances come before repeats are removed.
+    distance = F.expr("levenshtein(text, other_text, cast(edits as int))")  # -1 beyond the edits allowed
+    return met.select("year_movie", "text", "other_text", distance.alias("distance")).where("distance >= 0").distinct()
 
 
 def duplicate_catalogue_titles(movies: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from cinemetric import jobs
 from cinemetric.plans import timing, titles
 from oracle import differences, duck_connection
+from test_plans import formatted
 
 RECS = "user_id long, movie_id long, recommended_at timestamp, predicted_rating double"
 RATINGS = "user_id long, movie_id long, rating double, rated_at timestamp"
@@ -94,3 +95,8 @@ def test_close_titles_of_the_catalogue(spark, data_root):
     rows = [tuple(r) for r in jobs.clean_movies(spark, folder).select("movie_id", "title", "year_movie").distinct().collect()]
     found = {(r.movie_id, r.other_movie_id): r.distance for r in jobs.duplicate_catalogue_titles(spark, folder).collect()}
     assert found == close_pairs(rows)
+
+
+def test_pieces_of_titles_are_not_broadcast(spark):
+    plan = formatted(titles.close_titles(spark.createDataFrame([(1999, "amelie")], "year_movie int, text string")))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan

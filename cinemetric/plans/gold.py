@@ -69,10 +69,14 @@ def genre_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     rating (Expand).  Instead the big grouping keeps one distinct count
     (users) and the number of rated movies per genre comes from a per-movie
     aggregate of the ratings, one row per movie, joined to the catalogue.
+
+    Ratings are first brought together by user, in tasks of even size, so that
+    a task counts each of its users once per genre rather than once per rating.
     """
     rating = F.col("rating")
     n = F.count(F.lit(1))
-    stats = genre_join(movies, ratings).groupBy("genre").agg(
+    by_user = ratings.select("user_id", "movie_id", "rating").hint("rebalance", "user_id")
+    stats = genre_join(movies, by_user).groupBy("genre").agg(
         n.alias("total_ratings"),
         F.count_distinct("user_id").alias("distinct_users"),
         C.r(F.avg(rating), 4).alias("avg_rating"),

@@ -3,6 +3,7 @@
 import pytest
 
 from cinemetric import jobs
+from cinemetric.plans import gold
 
 
 def formatted(df) -> str:
@@ -63,3 +64,9 @@ def test_genre_grouping_is_partial_then_final(spark, folder):
 )
 def test_groupings_do_not_triple_rows(spark, folder, job):
     assert "Expand" not in formatted(job(spark, folder))
+
+
+def test_ratings_meet_by_user_before_the_genre_grouping(spark, folder):
+    src = jobs.Inputs(spark, folder)
+    plan = formatted(gold.genre_ratings(src.movies(), src.ratings()))
+    assert "hashpartitioning(user_id" in plan and "REBALANCE_PARTITIONS_BY_COL" in plan

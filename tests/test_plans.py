@@ -70,3 +70,8 @@ def test_ratings_meet_by_user_before_the_genre_grouping(spark, folder):
     src = jobs.Inputs(spark, folder)
     plan = formatted(gold.genre_ratings(src.movies(), src.ratings()))
     assert "hashpartitioning(user_id" in plan and "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
+def test_shuffled_tasks_stay_small(spark, folder):
+    jobs.Inputs(spark, folder)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"

@@ -85,6 +85,18 @@ def without_old_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Within it, the session shuffles into ``count`` partitions; None changes nothing."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, before if count is None else str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def lake_root(spark: SparkSession, source_folder: str) -> str:
     """Stable folder for the layers built from one input folder.
 

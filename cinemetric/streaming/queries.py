@@ -16,20 +16,27 @@ from pyspark.sql import functions as F
 from cinemetric.operators.relational import count_if, latest_per_key
 from cinemetric.plans import silver
 from cinemetric.plans.gold import GOLD_CTES_SQL, genre_join
+from cinemetric.session import shuffle_partitions
 from cinemetric.streaming.ingest import FILES_PER_BATCH, read_bronze_stream
 
 BATCH_COL = "batch"
+# Counts per day are a few thousand rows at most, however many ratings come in.  Every
+# partition of such state is a task in every micro-batch and reports its own metrics.
+DAILY_STATE_PARTITIONS = 4
 
 
-def _run(stream: DataFrame, name: str, checkpoint: str, sink, mode: str) -> None:
-    query = (
+def _run(stream: DataFrame, name: str, checkpoint: str, sink, mode: str, partitions: int | None = None) -> None:
+    """Consume what has arrived; ``partitions`` sets the number of shuffled tasks (the session's by default)."""
+    writer = (
         stream.writeStream.queryName(name)
         .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(sink)
-        .start()
     )
+    # A stream copies the session's settings when it starts.
+    with shuffle_partitions(stream.sparkSession, partitions):
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"{name} failed: {query.exception()}")
@@ -74,7 +81,7 @@ def stream_daily_rating_counts(
     counts = ratings.where(F.col("rated_at").isNotNull()).groupBy("rated_date").agg(
         F.count(F.lit(1)).alias("n_ratings"), count_if(F.col("rating") >= 4.0).alias("high_ratings")
     )
-    _run(counts, "daily_rating_counts", checkpoint, _replace(out), "complete")
+    _run(counts, "daily_rating_counts", checkpoint, _replace(out), "complete", DAILY_STATE_PARTITIONS)
     return spark.read.parquet(out)
 
 
@@ -193,7 +200,7 @@ def stream_rating_counts_with_watermark(
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COL}={batch_id}")
 
-    _run(counts, "rating_counts_with_watermark", checkpoint, append, "append")
+    _run(counts, "rating_counts_with_watermark", checkpoint, append, "append", DAILY_STATE_PARTITIONS)
     return spark.read.parquet(out).select("window_start", "window_end", "n_ratings")
 
 

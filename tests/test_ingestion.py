@@ -191,6 +191,9 @@ def test_watermark_drops_late_rows_and_keeps_open_windows_back(spark, scratch):
     # The day of file 1 closed once file 2 moved the watermark past it; the
     # 40-day-late row fell behind the watermark; the newest day stays open.
     assert got == [(day, 2)]
+    # A few daily counts take few tasks per micro-batch, whatever the session's shuffles use.
+    state = [part for part in os.listdir(f"{scratch}/cp/state/0") if part.isdigit()]
+    assert len(state) == streams.DAILY_STATE_PARTITIONS < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_stream_static_genre_totals_equal_batch(spark, landing, scratch):

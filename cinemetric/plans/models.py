@@ -57,27 +57,29 @@ def bias_baseline_model(
     ('global', 0, mu, n), then one per movie and per user with its bias and
     rating count.
 
-    The residuals are materialised once (lineage cut) and kept in their
-    balanced scan partitions.  In each half-step the other side's biases
-    (one row per user or movie) are broadcast when their counted size allows,
-    else joined by shuffle, and the grouping sums map-side first, so only
-    partial sums per key and task are shuffled and a hot movie or user is
-    never gathered into one task.
+    The ratings are stored once, and the residuals are kept twice: brought
+    together by user and by movie, in tasks of even size.  A half-step adds up
+    one side's residuals in the copy brought together by it, so a task holds
+    few sums and passes on little more than one per key, while a hot movie or
+    user may still be spread over tasks.  The other side's biases (one row per
+    user or movie) are broadcast when their counted size allows, else joined by
+    shuffle.
     """
     spark = training.sparkSession
-    stats = training.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n")).first()
+    known = _cut(training.select("user_id", "movie_id", "rating"))
+    stats = known.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n")).first()
     mu, total = stats["mu"], stats["n"]
-    resid = _cut(training.select("user_id", "movie_id", (F.col("rating") - F.lit(mu).cast("double")).alias("_r")))
-    resid = resid.persist()
-    users = _cut(resid.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("bias", F.lit(0.0)))
+    resid = known.select("user_id", "movie_id", (F.col("rating") - F.lit(mu).cast("double")).alias("_r"))
+    by_user, by_movie = (resid.hint("rebalance", key).persist() for key in ("user_id", "movie_id"))
+    users = _cut(by_user.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).withColumn("bias", F.lit(0.0)))
     # Row counts of the two bias tables decide whether they may be broadcast.
     n_users = users.count()
-    n_movies = resid.select("movie_id").distinct().count()
+    n_movies = by_movie.select("movie_id").distinct().count()
     movies = None
     for _ in range(iterations):
         bu = _side(users.select("user_id", F.col("bias").alias("_bu")), n_users)
         movies = (
-            resid.join(bu, "user_id")
+            by_movie.join(bu, "user_id")
             .groupBy("movie_id")
             .agg(
                 (F.sum(F.col("_r") - F.col("_bu")) / (F.lit(movie_shrinkage) + F.count(F.lit(1)))).alias("bias"),
@@ -87,7 +89,7 @@ def bias_baseline_model(
         movies = _cut(movies)  # read by the user step and, at the end, by the result
         bi = _side(movies.select("movie_id", F.col("bias").alias("_bi")), n_movies)
         users = (
-            resid.join(bi, "movie_id")
+            by_user.join(bi, "movie_id")
             .groupBy("user_id")
             .agg(
                 (F.sum(F.col("_r") - F.col("_bi")) / (F.lit(user_shrinkage) + F.count(F.lit(1)))).alias("bias"),
@@ -95,7 +97,8 @@ def bias_baseline_model(
             )
         )
         users = _cut(users)
-    resid.unpersist()
+    by_user.unpersist()
+    by_movie.unpersist()
     head = spark.createDataFrame(
         [("global", 0, None if mu is None else float(mu), int(total))],
         "entity string, id bigint, bias double, n bigint",

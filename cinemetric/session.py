@@ -25,6 +25,8 @@ JOB_CONF = {
     # A compressed rating is a few bytes in a shuffle and hundreds in a grouping, so tasks take less than the default 64 MB.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Rows kept with ``persist`` are split and merged into tasks of even size too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

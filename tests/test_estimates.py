@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinemetric import jobs
 from cinemetric.jobs import Inputs
-from cinemetric.plans import gold, ratings
+from cinemetric.plans import gold, models, ratings
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +98,20 @@ def test_bias_model_matches_brute_force(spark, data_root):
     assert users.sort_index().to_numpy() == pytest.approx(bu.sort_index().to_numpy(), abs=1e-9)
 
 
+def test_bias_model_computes_its_ratings_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(300).selectExpr("id % 20 AS user_id", "id % 15 AS movie_id", "1.0D + id % 5 AS rating")
+    model = models.bias_baseline_model(rows.mapInPandas(count, rows.schema), iterations=2)
+    assert model.where("entity = 'global'").first()["n"] == 300
+    assert computed.value == 300
+
+
 def test_rating_prediction_beats_movie_means(spark, folder):
     src = Inputs(spark, folder)
     train = ratings.training_ratings(src.latest_ratings())

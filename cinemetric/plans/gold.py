@@ -70,13 +70,17 @@ def genre_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     (users) and the number of rated movies per genre comes from a per-movie
     aggregate of the ratings, one row per movie, joined to the catalogue.
 
-    Ratings are first brought together by user, in tasks of even size, so that
-    a task counts each of its users once per genre rather than once per rating.
+    Ratings meet all genres of their movie in one row and are then brought
+    together by user, in tasks of even size, so that a task counts each of its
+    users once per genre rather than once per rating.  The join comes first: one
+    by shuffle would scatter the users again.
     """
     rating = F.col("rating")
     n = F.count(F.lit(1))
-    by_user = ratings.select("user_id", "movie_id", "rating").hint("rebalance", "user_id")
-    stats = genre_join(movies, by_user).groupBy("genre").agg(
+    titles = movies.where(F.col("genre").isNotNull()).select("movie_id", "genre")
+    listed = titles.groupBy("movie_id").agg(F.collect_list("genre").alias("_genres"))
+    by_user = ratings.join(listed, "movie_id", "inner").select("user_id", "rating", "_genres").hint("rebalance", "user_id")
+    stats = by_user.select("user_id", "rating", F.explode("_genres").alias("genre")).groupBy("genre").agg(
         n.alias("total_ratings"),
         F.count_distinct("user_id").alias("distinct_users"),
         C.r(F.avg(rating), 4).alias("avg_rating"),
@@ -86,7 +90,6 @@ def genre_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         C.pct(count_if(rating >= 4.0), n).alias("pct_high_ratings"),
     )
     rated = ratings.where(F.col("movie_id").isNotNull()).select("movie_id").distinct()
-    titles = movies.where(F.col("genre").isNotNull()).select("movie_id", "genre")
     distinct_movies = (
         titles.join(rated, "movie_id", "left_semi")
         .groupBy("genre")

@@ -1,5 +1,7 @@
 """Physical plan shapes that matter at scale."""
 
+import re
+
 import pytest
 
 from cinemetric import jobs
@@ -72,6 +74,18 @@ def test_ratings_meet_by_user_before_the_genre_grouping(spark, folder):
     assert "hashpartitioning(user_id" in plan and "REBALANCE_PARTITIONS_BY_COL" in plan
 
 
+def test_a_shuffled_catalogue_join_leaves_users_together(spark, folder):
+    src = jobs.Inputs(spark, folder)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = formatted(gold.genre_ratings(src.movies(), src.ratings()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    assert "hashpartitioning(genre" in plan and not re.search(r"hashpartitioning\(genre#\d+L?, user_id", plan)
+
+
 def test_shuffled_tasks_stay_small(spark, folder):
     jobs.Inputs(spark, folder)
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"

@@ -25,6 +25,11 @@ JOB_CONF = {
     # A compressed rating is a few bytes in a shuffle and hundreds in a grouping, so tasks take less than the default 64 MB.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Adaptive execution merges shuffle partitions up to that size but does not split them, so shuffles start with many:
+    # with few, sorts and groupings in a task would grow with the tables.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "200",
+    # Answers are sorted in the tasks that read them, at over ten times their size in the file.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Rows kept with ``persist`` are split and merged into tasks of even size too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

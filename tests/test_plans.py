@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinemetric import jobs
 from cinemetric.plans import gold
@@ -89,3 +90,22 @@ def test_a_shuffled_catalogue_join_leaves_users_together(spark, folder):
 def test_shuffled_tasks_stay_small(spark, folder):
     jobs.Inputs(spark, folder)
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_shuffles_start_with_more_partitions_than_the_session_names(spark, folder):
+    src = jobs.Inputs(spark, folder)
+    plan = formatted(gold.genre_ratings(src.movies(), src.ratings()))
+    counts = [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan)]
+    assert counts and min(counts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_large_file_is_read_in_small_tasks(spark, scratch):
+    jobs.Inputs(spark, scratch)
+    (spark.range(0, 12_000_000, 1, 1).select(F.xxhash64("id").alias("v"))
+     .write.option("parquet.block.size", 8 << 20).parquet(f"{scratch}/t.parquet"))
+    before = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(f"{scratch}/t.parquet").rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum") if before is None else spark.conf.set("spark.sql.files.minPartitionNum", before)

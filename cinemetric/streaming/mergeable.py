@@ -62,23 +62,31 @@ def update_sittings(spark: SparkSession, history_dir: str, additional_dir: str,
     def summary(batch: DataFrame) -> DataFrame:
         # All ratings of one slot lie in one sitting, so a very active user's rows need not meet in one task.
         slot = F.floor(F.unix_seconds("rated_at") / SITTING_GAP).alias("slot")
-        return batch.groupBy("user_id", slot).agg(F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at"), F.count("*").alias("n_ratings"))
+        return batch.groupBy("user_id", slot).agg(F.min("rated_at").alias("started_at"), F.max("rated_at").alias("ended_at"), F.count("*").alias("n_ratings")).drop("slot")
 
     add_batches(ratings.select("user_id", "rated_at"), "rating_sittings", checkpoint, table, summary)
 
 
 def rating_sittings(spark: SparkSession, table: str) -> DataFrame:
-    """Sittings of all users: ratings at most ``SITTING_GAP`` seconds after the one before belong together."""
-    slots = spark.read.parquet(table).groupBy("user_id", "slot").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_ratings").alias("n_ratings")
+    """Sittings of all users: ratings at most ``SITTING_GAP`` seconds after the one before belong together.
+
+    A user's stored summaries meet once, in order of time.  What came before a
+    sitting and what came before the next one give its end and its count.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("started_at")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summaries = spark.read.parquet(table).select(
+        "user_id", "started_at",
+        F.max("ended_at").over(before).alias("_ended"), F.coalesce(F.sum("n_ratings").over(before), F.lit(0)).alias("_n"),
+        F.max("ended_at").over(overall).alias("_last"), F.sum("n_ratings").over(overall).alias("_all"),
+    )
+    pause = F.unix_micros("started_at") - F.unix_micros("_ended")
+    first = summaries.where(F.coalesce(pause > SITTING_GAP * 1_000_000, F.lit(True)))
+    following = lambda column, at_end: F.coalesce(F.lead(column).over(in_order), at_end)
+    return first.select(
+        "user_id", "started_at", following("_ended", "_last").alias("ended_at"), (following("_n", "_all") - F.col("_n")).alias("n_ratings")
     )
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
-    begins = F.coalesce(pause > SITTING_GAP * 1_000_000, F.lit(True)).cast("int")
-    numbered = slots.withColumn("_begins", begins).withColumn("_sitting", F.sum("_begins").over(in_order))
-    return numbered.groupBy("user_id", "_sitting").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_ratings").alias("n_ratings")
-    ).drop("_sitting")
 
 
 # Reference SQL (DuckDB); the users of the first query are exact --------------

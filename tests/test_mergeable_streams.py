@@ -11,6 +11,7 @@ from cinemetric.sources.feeds import FEED_SCHEMAS
 from cinemetric.streaming import mergeable
 from cinemetric.streaming.ingest import ingest_feed
 from cinemetric.streaming.queries import stream_recommendation_followup
+from test_plans import formatted
 
 START = 1_700_000_000
 YEAR = 365 * 86_400
@@ -81,6 +82,27 @@ def test_a_late_rating_merges_two_sittings(spark, landing, scratch):
     assert sittings() == expected  # nothing new
 
 
+def test_sittings_of_many_batches_equal_brute_force_in_one_shuffle(spark, scratch):
+    rng = random.Random(3)
+    times = {user: [START + rng.choice([300, 1800, 20_000]) * rng.randrange(60) for _ in range(n)] for user, n in ((1, 200), (2, 30), (3, 1))}
+    rows = [(user, at, rng.randrange(4)) for user, ats in times.items() for at in ats]
+    slots = spark.createDataFrame(rows, "user_id long, at long, batch int").groupBy("batch", "user_id", F.expr("at div 1800").alias("slot")).agg(
+        F.timestamp_seconds(F.min("at")).alias("started_at"), F.timestamp_seconds(F.max("at")).alias("ended_at"), F.count("*").alias("n_ratings")
+    )
+    slots.write.partitionBy("batch").parquet(f"{scratch}/slots")
+    expected = []
+    for user, ats in times.items():
+        for at in sorted(ats):
+            if expected and expected[-1][0] == user and at - expected[-1][2] <= mergeable.SITTING_GAP:
+                expected[-1][2:] = [at, expected[-1][3] + 1]
+            else:
+                expected.append([user, at, at, 1])
+    found = mergeable.rating_sittings(spark, f"{scratch}/slots")
+    in_seconds = found.selectExpr("user_id", "unix_seconds(started_at)", "unix_seconds(ended_at)", "n_ratings")
+    assert sorted(map(list, in_seconds.collect())) == expected
+    assert formatted(found).count("hashpartitioning(") == 1
+
+
 def test_genre_audience_follows_late_files_and_reads_each_once(spark, landing, scratch):
     movies = spark.createDataFrame([(7, "Drama"), (7, "Drama"), (7, "Comedy"), (8, "Drama"), (9, None)], "movie_id long, genre string")
 

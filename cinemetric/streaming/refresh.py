@@ -43,7 +43,7 @@ def bronze_reader(spark: SparkSession, lake: str):
 
 def full_refresh(spark: SparkSession, landing_dirs: Mapping[str, str], lake: str) -> DataFrame:
     """Ingest new landing files, rebuild silver then gold, evaluate the 38 rules."""
-    ingest_all_feeds(spark, landing_dirs, lake).collect()
+    ingest_all_feeds(spark, landing_dirs, lake)  # all files are in once it returns; its report would read them again
     layers.build_silver(bronze_reader(spark, lake), lake)
     layers.build_gold(spark, lake)
     return quality.quality_report(layers.built_tables(spark, lake))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinemetric.plans import silver
-from cinemetric.streaming import queries as streams
+from cinemetric.streaming import queries as streams, refresh
 from cinemetric.streaming.incremental import clean_ratings_incremental
 from cinemetric.streaming.ingest import ingest_feed, read_bronze_dir
 from cinemetric.streaming.refresh import bronze_dir, full_refresh, ingest_all_feeds
@@ -139,6 +139,15 @@ def test_ingest_all_and_full_refresh(spark, landing, scratch):
     assert sorted(map(tuple, rerun)) == sorted(map(tuple, rules))
 
 
+def test_full_refresh_reads_no_table_for_the_ingestion_report(spark, landing, scratch, monkeypatch):
+    lake = f"{scratch}/lake"
+    counted = spark.range(1).select(F.raise_error(F.lit("the ingestion report was counted")))
+    monkeypatch.setattr(refresh, "run_report", lambda spark, runs: counted)
+    assert full_refresh(spark, landing, lake).count() == 38
+    lines = {feed: read_bronze_dir(spark, feed, bronze_dir(lake, feed)).count() for feed in landing}
+    assert lines == {"movies": 5, "rating_history": 7, "additional_ratings": 2, "beliefs": 3, "elicitation_set": 3, "recommendations": 3}
+
+
 def test_incremental_ratings_equal_full_rebuild(spark, scratch):
     first = bronze(spark, "rating_history", [(1, 1, "4.0", "1700000000"), (1, 2, "NA", "1")], file_name="a.csv")
     second = bronze(spark, "rating_history", [(2, 1, "3.5", "1700000500")], file_name="b.csv")

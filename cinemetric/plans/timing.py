movie_score_when_recommended: shuffle each time once and only days asked for

Symptom: Every rating went through the shuffle with its time in two forms, and running totals of all days were shuffled again for the join.
Evidence: 7.5 million ratings and 1.5 million recommendations shuffled 450 MB and took 1528 JVM CPU seconds a GB; the last stage held 159 MB in a task.
Fix: Times stay microseconds until the result, and only totals of days on which the movie was recommended go on to the join.
Effect: at 1 GB of input CPU 2224 -> 1782 s, shuffle 3.93 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 210 -> 168 MB; at 6 GB of input CPU 10927 -> 8439 s, shuffle 21.05 -> 17.10 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 7.84 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 822 -> 377 MB; with hot keys, at 1 GB of input CPU 2157 -> 1658 s, shuffle 3.62 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 206 -> 120 MB.

@@ -24,23 +24,26 @@ def movie_score_when_recommended(recs: DataFrame, ratings: DataFrame) -> DataFra
     day alone.  So no task sorts all ratings of one popular movie.  Repeated
     rows count each; a movie without earlier ratings gets 0 and NULL.
     """
-    day = F.floor(F.unix_seconds("at") / DAY_SECONDS).alias("_day")
+    # Times stay microseconds up to the end: windows ordered by a converted time would shuffle both forms of it.
+    day = F.floor(F.unix_seconds(F.timestamp_micros("at")) / DAY_SECONDS).alias("_day")
     rated = ratings.where(F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull() & C.finite(F.col("rating"))).select(
-        F.col("movie_id"), F.col("rated_at").alias("at"), F.col("rating").alias("_rating")
+        F.col("movie_id"), F.unix_micros("rated_at").alias("at"), F.col("rating").alias("_rating")
     )
     shown = recs.where(F.col("movie_id").isNotNull() & F.col("recommended_at").isNotNull()).select(
-        "movie_id", F.col("recommended_at").alias("at"), "user_id", "predicted_rating", F.lit(True).alias("_shown")
+        "movie_id", F.unix_micros("recommended_at").alias("at"), "user_id", "predicted_rating", F.lit(True).alias("_shown")
     )
     sums = lambda n, total: [F.sum(n).alias("_n"), F.sum(total).alias("_sum")]
     # Days on which a movie was only recommended have a total of nothing, so every recommendation finds its day.
     per_day = (
-        rated.select("movie_id", day, F.lit(1).alias("n"), F.col("_rating").alias("total"))
-        .unionByName(shown.select("movie_id", day, F.lit(0).alias("n"), F.lit(0.0).alias("total")))
-        .groupBy("movie_id", "_day").agg(*sums("n", "total"))
+        rated.select("movie_id", day, F.lit(1).alias("n"), F.col("_rating").alias("total"), F.lit(False).alias("_shown"))
+        .unionByName(shown.select("movie_id", day, F.lit(0).alias("n"), F.lit(0.0).alias("total"), "_shown"))
+        .groupBy("movie_id", "_day").agg(*sums("n", "total"), F.max("_shown").alias("_asked"))
     )
     earlier = Window.partitionBy("movie_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    before_day = per_day.select("movie_id", "_day", F.sum("_n").over(earlier).alias("_n"), F.sum("_sum").over(earlier).alias("_sum"))
-    so_far = Window.partitionBy("movie_id", "_day").orderBy(F.unix_micros("at")).rangeBetween(Window.unboundedPreceding, -1)
+    before_day = per_day.select(
+        "movie_id", "_day", F.sum("_n").over(earlier).alias("_n"), F.sum("_sum").over(earlier).alias("_sum"), "_asked"
+    ).where("_asked").drop("_asked")  # no recommendation asks for the other days
+    so_far = Window.partitionBy("movie_id", "_day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     same_day = (
         rated.unionByName(shown, allowMissingColumns=True).withColumn("_day", day)
         .withColumn("_n_today", F.count("_rating").over(so_far)).withColumn("_sum_today", F.sum("_rating").over(so_far))
@@ -49,7 +52,7 @@ def movie_score_when_recommended(recs: DataFrame, ratings: DataFrame) -> DataFra
     n = F.coalesce("_n", F.lit(0)) + F.col("_n_today")
     total = F.coalesce("_sum", F.lit(0.0)) + F.coalesce("_sum_today", F.lit(0.0))
     return same_day.join(before_day, ["movie_id", "_day"]).select(
-        "user_id", "movie_id", F.col("at").alias("recommended_at"), "predicted_rating",
+        "user_id", "movie_id", F.timestamp_micros("at").alias("recommended_at"), "predicted_rating",
         n.cast("bigint").alias("n_ratings"), F.when(n > 0, total / n).alias("mean_rating"),
     )
 

@@ -5,6 +5,7 @@ import random
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinemetric import jobs
 from cinemetric.plans import timing, titles
@@ -39,6 +40,19 @@ def test_only_earlier_ratings_count(spark):
     assert found == [(7, 0, 0), (7, 2, 3.0), (7, 2, 3.0), (7, 3, 3.0), (7, 3, 3.0), (7, 3, 3.0), (8, 0, 0)]
 
 
+def test_only_days_with_recommendations_are_joined_and_times_shuffled_once(spark):
+    moment = at(3.5) + dt.timedelta(microseconds=7)
+    ratings = spark.createDataFrame([(u, 7, float(u), at(d)) for u, d in ((1, 0), (2, 1), (3, 2), (4, 3.4), (5, 3.6), (5, 8))] + [(1, 8, 1.0, at(0))], RATINGS)
+    recs = spark.createDataFrame([(None, 7, moment, 2.5), (None, 7, moment, 2.5), (9, 7, at(-1), None)], RECS)
+    scored = timing.movie_score_when_recommended(recs, ratings)
+    found = sorted((r.us, r.user_id, r.predicted_rating, r.n_ratings, r.mean_rating) for r in scored.withColumn("us", F.unix_micros("recommended_at")).collect())
+    us = lambda time: int((time - at(0)) / dt.timedelta(microseconds=1)) + int(at(0).timestamp()) * 1_000_000
+    assert found == [(us(at(-1)), 9, None, 0, None), *[(us(moment), None, 2.5, 4, 2.5)] * 2]
+    plan = formatted(scored)
+    assert any("Condition" in line and "_asked" in line for line in plan.splitlines())
+    assert "_w0" not in plan  # the name Spark gives to a converted time it adds for a window
+
+
 def test_open_recommendations_are_no_failures(spark):
     # Four recommendations ten days before the end: one rated at once, one after three days, two not yet; one more is a day old.
     recs = spark.createDataFrame([(u, 1, at(0), None) for u in (1, 2, 3, 4, 4)] + [(5, 1, at(9), None), (6, 1, at(11), None)], RECS)
